@@ -19,11 +19,17 @@ def create_session(
     app_name: str = "shelfwise",
     shuffle_partitions: int = 8,
     checkpoint_dir: str | None = None,
+    driver_memory: str = "8g",
 ) -> SparkSession:
-    """A session with adaptive execution on and the web UI off."""
+    """A session with adaptive execution on and the web UI off.
+
+    ``driver_memory`` only matters in local mode, where the driver JVM also
+    runs the tasks; it takes effect when this call starts the JVM.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
