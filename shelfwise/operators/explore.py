@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.scopes import with_region_scope
-from .enrich import last_week
+from .enrich import SALES_CTES_SQL, last_week
 
 
 def kpi_summary(clean: DataFrame, product_dim: DataFrame, stores: DataFrame) -> DataFrame:
@@ -187,3 +187,78 @@ def gross_margin_histogram(sku_gm: DataFrame, bins: int = 30) -> DataFrame:
             F.col("skus").cast("bigint").alias("skus"),
         )
     )
+
+
+# Reference SQL (DuckDB) of the exploration reports; see ``enrich.SALES_CTES_SQL``.
+KPI_SUMMARY_SQL = "WITH" + SALES_CTES_SQL + """
+SELECT (SELECT count(*) FROM stores) AS stores,
+       (SELECT count(DISTINCT category) FROM product_dim) AS categories,
+       (SELECT count(*) FROM product_dim) AS skus,
+       count(*) AS sales_rows,
+       100 * avg(promo_flag) AS promo_rate
+FROM clean
+"""
+
+PROMO_INTENSITY_SQL = "WITH" + SALES_CTES_SQL + """,
+weekly AS (SELECT region, category, week_num, 100 * avg(promo_flag) AS promo_pct FROM scoped GROUP BY ALL),
+spine AS (
+  SELECT DISTINCT w.region, w.category, CAST(r.week_num AS INTEGER) AS week_num
+  FROM weekly w, last_week, range(1, last_week.lw + 1) r(week_num)
+),
+filled AS (
+  SELECT s.region, s.category, s.week_num, coalesce(w.promo_pct, 0.0) AS promo_pct
+  FROM spine s LEFT JOIN weekly w USING (region, category, week_num)
+)
+SELECT region, category, week_num, promo_pct,
+  avg(CASE WHEN week_num >= lw - 7 THEN promo_pct END) OVER (PARTITION BY region, category) AS recent_mean_pct
+FROM filled, last_week
+"""
+
+DEMAND_PROFILE_SQL = "WITH" + SALES_CTES_SQL + """,
+prof AS (
+  SELECT store_id, sku_id, count(*) AS weeks, count(*) FILTER (WHERE qty > 0) AS nonzero,
+    avg(qty) AS mean_qty, stddev_samp(qty) AS std_qty,
+    min(CASE WHEN qty > 0 THEN week_num END) AS first_w, max(CASE WHEN qty > 0 THEN week_num END) AS last_w
+  FROM clean GROUP BY ALL
+)
+SELECT s.region, p.store_id, p.sku_id, p.weeks, p.nonzero, p.mean_qty, p.std_qty,
+  CASE WHEN p.mean_qty = 0 OR p.std_qty IS NULL THEN 0.0 ELSE least(greatest(p.std_qty / p.mean_qty, 0), 5) END AS cv,
+  CASE WHEN p.nonzero < 2 THEN CAST(p.weeks AS DOUBLE) ELSE (p.last_w - p.first_w) / (p.nonzero - 1) END AS adi
+FROM prof p LEFT JOIN stores s USING (store_id)
+"""
+
+DEMAND_STABILITY_SQL = DEMAND_PROFILE_SQL.replace(
+    "SELECT s.region, p.store_id, p.sku_id, p.weeks",
+    "SELECT s.region, p.store_id, p.sku_id, d.category, d.brand, d.price_tier, p.weeks",
+).replace("FROM prof p LEFT JOIN stores s USING (store_id)", "FROM prof p LEFT JOIN stores s USING (store_id) LEFT JOIN product_dim d USING (sku_id)")
+
+MARGIN_HIERARCHY_SQL = "WITH" + SALES_CTES_SQL + """
+SELECT region, category, CAST(3 - grouping(subcategory) - grouping(brand) - grouping(price_tier) AS INTEGER) AS level,
+  subcategory, brand, price_tier, coalesce(sum(margin), 0.0) AS margin
+FROM scoped
+GROUP BY GROUPING SETS ((region, category, subcategory, brand, price_tier), (region, category, subcategory, brand),
+                        (region, category, subcategory), (region, category))
+"""
+
+SKU_GROSS_MARGIN_SQL = "WITH" + SALES_CTES_SQL + """
+SELECT region, sku_id, any_value(category) AS category, avg(gm_pct) AS gm FROM scoped GROUP BY region, sku_id
+"""
+
+GROSS_MARGIN_HISTOGRAM_SQL = "WITH" + SALES_CTES_SQL + """,
+gm AS (SELECT region, sku_id, any_value(category) AS category, avg(gm_pct) AS gm FROM scoped GROUP BY region, sku_id),
+b AS (SELECT region, category, min(gm) AS lo, max(gm) AS hi FROM gm WHERE gm IS NOT NULL GROUP BY ALL),
+binned AS (
+  SELECT g.region, g.category, b.lo, b.hi,
+    CAST(CASE WHEN b.hi > b.lo THEN least(greatest(floor((g.gm - b.lo) / ((b.hi - b.lo) / 30)) + 1, 1), 30) ELSE 1 END AS INTEGER) AS bin
+  FROM gm g JOIN b USING (region, category) WHERE g.gm IS NOT NULL
+)
+SELECT region, category, bin, lo + (bin - 1) * (hi - lo) / 30 AS bin_low, lo + bin * (hi - lo) / 30 AS bin_high,
+  count(*) AS skus
+FROM binned GROUP BY region, category, bin, lo, hi
+"""
+
+KPI_SUMMARY_APPROX_SQL = "WITH" + SALES_CTES_SQL + """
+SELECT region, count(DISTINCT store_id) AS stores, count(DISTINCT sku_id) AS skus,
+  count(DISTINCT CASE WHEN qty > 0 THEN store_id || '|' || sku_id END) AS pairs, 100 * avg(promo_flag) AS promo_rate
+FROM scoped GROUP BY region
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import SEASON_LENGTH
+from .enrich import SALES_CTES_SQL, WEEKLY_SERIES_CTE_SQL
 
 SERIES = ["region", "category", "metric"]
 
@@ -89,3 +90,51 @@ def impact_measurement(counterfactual: DataFrame) -> DataFrame:
             "pct_positive",
         )
     )
+
+
+# Reference SQL (DuckDB) of the impact reports; builds on ``enrich.WEEKLY_SERIES_CTE_SQL``.
+_SERIES_CTE_SQL = """,
+naive AS (
+  SELECT s.region, s.category, s.metric, s.week_num, s.value AS actual,
+    coalesce(p.value, avg(s.value) OVER (PARTITION BY s.region, s.category, s.metric)) AS counterfactual
+  FROM series s LEFT JOIN series p ON p.region = s.region AND p.category = s.category AND p.metric = s.metric
+    AND p.week_num = s.week_num - 52
+),
+summary AS (
+  SELECT region, category, metric, sum(actual - counterfactual) AS total_incremental,
+    max(actual - counterfactual) AS peak_incremental,
+    100 * avg(CASE WHEN actual - counterfactual > 0 THEN 1.0 ELSE 0.0 END) AS pct_positive
+  FROM naive GROUP BY ALL
+)
+"""
+_SERIES_PREFIX_SQL = "WITH" + SALES_CTES_SQL + WEEKLY_SERIES_CTE_SQL
+
+NAIVE_COUNTERFACTUAL_SQL = _SERIES_PREFIX_SQL + _SERIES_CTE_SQL + "SELECT * FROM naive"
+IMPACT_SUMMARY_SQL = _SERIES_PREFIX_SQL + _SERIES_CTE_SQL + "SELECT * FROM summary"
+IMPACT_MEASUREMENT_SQL = _SERIES_PREFIX_SQL + _SERIES_CTE_SQL + """
+SELECT n.*, n.actual - n.counterfactual AS incremental, s.total_incremental, s.peak_incremental, s.pct_positive
+FROM naive n JOIN summary s USING (region, category, metric)
+"""
+SEASONAL_COUNTERFACTUAL_SQL = _SERIES_PREFIX_SQL + _SERIES_CTE_SQL + """,
+z AS (
+  SELECT n.*, n.actual - l1.value - l52.value + l53.value AS z
+  FROM naive n
+  LEFT JOIN series l1 ON l1.region = n.region AND l1.category = n.category AND l1.metric = n.metric AND l1.week_num = n.week_num - 1
+  LEFT JOIN series l52 ON l52.region = n.region AND l52.category = n.category AND l52.metric = n.metric AND l52.week_num = n.week_num - 52
+  LEFT JOIN series l53 ON l53.region = n.region AND l53.category = n.category AND l53.metric = n.metric AND l53.week_num = n.week_num - 53
+),
+zz AS (
+  SELECT a.*, b.z AS z_prev FROM z a LEFT JOIN z b
+    ON a.region = b.region AND a.category = b.category AND a.metric = b.metric AND b.week_num = a.week_num - 1
+),
+phi AS (
+  SELECT region, category, metric,
+    CASE WHEN sum(CASE WHEN z IS NOT NULL AND z_prev IS NOT NULL THEN z_prev * z_prev END) <> 0
+         THEN sum(CASE WHEN z IS NOT NULL AND z_prev IS NOT NULL THEN z * z_prev END)
+              / sum(CASE WHEN z IS NOT NULL AND z_prev IS NOT NULL THEN z_prev * z_prev END) END AS phi
+  FROM zz GROUP BY ALL
+)
+SELECT zz.region, zz.category, zz.metric, zz.week_num, zz.actual,
+  coalesce(zz.actual - zz.z + phi.phi * zz.z_prev, zz.counterfactual) AS counterfactual
+FROM zz JOIN phi USING (region, category, metric)
+"""

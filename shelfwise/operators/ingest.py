@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..config import VALID_MECHANICS
 from ..functions.weeks import week_id_from, week_id_is_wellformed, week_num_from
+from .enrich import SALES_CTES_SQL
 
 # Columns of the winning line, in the order that breaks ties between versions:
 # latest loaded_at, then greater qty, then greater price; the rest only makes
@@ -233,3 +234,47 @@ def feed_issue_counts(checked: DataFrame) -> DataFrame:
         F.col("bad_week_id").cast("bigint").alias("bad_week_id"),
         F.col("null_stock").cast("bigint").alias("null_stock"),
     )
+
+
+# Reference SQL (DuckDB) of the feed audits; see ``enrich.SALES_CTES_SQL``.
+_RESTATED_CTE_SQL = """,
+valid_lines AS (SELECT DISTINCT * FROM checked WHERE reason IS NULL),
+versions AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY store_id, sku_id, week_num ORDER BY loaded_at ASC, qty ASC, price ASC) AS first_rn,
+    row_number() OVER (PARTITION BY store_id, sku_id, week_num
+      ORDER BY loaded_at DESC, qty DESC, price DESC, promo_flag DESC, mechanic DESC, pull_forward_next DESC,
+               baskets DESC, stock_on_hand DESC NULLS LAST, date DESC, week_id DESC) AS final_rn,
+    count(*) OVER (PARTITION BY store_id, sku_id, week_num) AS n_versions
+  FROM valid_lines
+),
+restated AS (
+  SELECT f.store_id, f.sku_id, f.week_num, f.qty AS first_qty, f.price AS first_price, f.loaded_at AS first_at,
+    l.qty AS final_qty, l.price AS final_price, l.loaded_at AS final_at
+  FROM versions f JOIN versions l USING (store_id, sku_id, week_num)
+  WHERE f.first_rn = 1 AND l.final_rn = 1 AND f.n_versions >= 2
+)
+"""
+
+LATE_RESTATEMENT_AUDIT_SQL = "WITH" + SALES_CTES_SQL + _RESTATED_CTE_SQL + """
+SELECT week_num, count(*) AS restated_keys, sum(final_qty - first_qty) AS qty_change,
+  sum(final_price * final_qty - first_price * first_qty) AS revenue_change,
+  CAST(max(floor(epoch(final_at - first_at) / 86400)) AS INTEGER) AS max_delay_days
+FROM restated GROUP BY week_num
+"""
+
+FEED_ISSUE_COUNTS_SQL = "WITH" + SALES_CTES_SQL + _RESTATED_CTE_SQL + """,
+distinct_lines AS (SELECT DISTINCT * FROM checked),
+per_store AS (
+  SELECT store_id, count(*) AS n_distinct,
+    count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
+    count(*) FILTER (WHERE NOT coalesce(regexp_full_match(trim(week_id), '[Ww][0-9]+'), false)) AS bad_week_id,
+    count(*) FILTER (WHERE stock_on_hand IS NULL) AS null_stock
+  FROM distinct_lines GROUP BY store_id
+),
+all_lines AS (SELECT store_id, count(*) AS lines FROM epos GROUP BY store_id),
+restated_per_store AS (SELECT store_id, count(*) AS restated_keys FROM restated GROUP BY store_id)
+SELECT a.store_id, a.lines, a.lines - p.n_distinct AS repeated_lines, coalesce(r.restated_keys, 0) AS restated_keys,
+  p.rejected, p.bad_week_id, p.null_stock
+FROM all_lines a JOIN per_store p USING (store_id) LEFT JOIN restated_per_store r USING (store_id)
+"""

@@ -25,8 +25,9 @@ from ..config import (
     PRIOR_TOP_SKUS,
 )
 from ..functions.hashing import md5_uniform
+from ..functions.scopes import with_region_scope
 from .pricing import curve_margin
-from .uplift import SCOPE, top_uplift
+from .uplift import PROXY_BASE_SQL, SCOPE, top_uplift
 
 
 def arms_array(arms: tuple[float, ...] = DISCOUNT_ARMS):
@@ -64,8 +65,6 @@ def arm_priors(
 
 def scoped_trials(trials: DataFrame) -> DataFrame:
     """Distinct trials with a reward, tagged with their region scope and All Regions."""
-    from ..functions.scopes import with_region_scope
-
     return with_region_scope(trials.distinct().filter(F.col("reward").isNotNull()))
 
 
@@ -186,3 +185,72 @@ def bandit_replay(
         .withColumn("arm_draw", md5_uniform(F.concat(key, F.lit(":arm"))))
     )
     return grid.groupBy(*SCOPE).applyInPandas(lambda pdf: _replay_scope(pdf, arms, epsilon), REPLAY_SCHEMA)
+
+
+# Reference SQL (DuckDB) of the learning tables over the proxy uplift.
+_LEARNING_CTE_SQL = """,
+fit_all AS (
+  SELECT region, sku_id,
+    count(*) FILTER (WHERE qty > 0 AND price > 0) AS n,
+    regr_slope(CASE WHEN qty > 0 AND price > 0 THEN ln(qty) END, CASE WHEN qty > 0 AND price > 0 THEN ln(price) END) AS slope,
+    min(CASE WHEN qty > 0 AND price > 0 THEN price END) AS pmin,
+    max(CASE WHEN qty > 0 AND price > 0 THEN price END) AS pmax
+  FROM scoped GROUP BY ALL
+),
+beta_used AS (SELECT region, sku_id, coalesce(CASE WHEN n >= 12 AND pmin < pmax THEN slope END, -1.2) AS beta FROM fit_all),
+units_all AS (SELECT sku_id, greatest(avg(qty), 1.0) AS u FROM clean GROUP BY sku_id),
+top10 AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY region, category ORDER BY pred_incremental_margin DESC, sku_id ASC) AS rn
+    FROM proxy) WHERE rn <= 10
+),
+priors AS (
+  SELECT t.region, t.category, a.d AS discount, count(*) AS skus,
+    avg(greatest(0, (t.base_price * (1 - a.d) - t.cogs) * u.u * pow(1 - a.d, b.beta) - (t.base_price - t.cogs) * u.u)) AS prior
+  FROM top10 t JOIN units_all u USING (sku_id) JOIN beta_used b USING (region, sku_id),
+    (VALUES (0.10), (0.15), (0.20)) a(d)
+  GROUP BY ALL
+),
+trials AS (
+  SELECT DISTINCT * FROM discount_trials WHERE reward IS NOT NULL
+),
+scoped_trials AS (
+  SELECT region, category, week, discount, reward FROM trials
+  UNION ALL SELECT 'All Regions', category, week, discount, reward FROM trials
+),
+arm_values AS (
+  SELECT p.region, p.category, p.discount, CAST(w.week AS INTEGER) AS week,
+    count(t.reward) AS n, (p.prior + coalesce(sum(t.reward), 0)) / (1 + count(t.reward)) AS q
+  FROM priors p, range(1, 13) w(week)
+  LEFT JOIN scoped_trials t ON t.region = p.region AND t.category = p.category AND t.discount = p.discount AND t.week <= w.week
+  GROUP BY p.region, p.category, p.discount, p.prior, w.week
+),
+greedy AS (
+  SELECT region, category, discount AS greedy FROM (
+    SELECT *, row_number() OVER (PARTITION BY region, category ORDER BY q DESC, discount ASC) AS rn
+    FROM arm_values WHERE week = 12) WHERE rn = 1
+),
+assign AS (
+  SELECT s.store_id, g.category, s.region,
+    CAST(('0x' || substr(md5('42:' || s.store_id || ':' || g.category || ':explore'), 1, 8)) AS BIGINT) / 4294967296.0 AS e,
+    CAST(('0x' || substr(md5('42:' || s.store_id || ':' || g.category || ':arm'), 1, 8)) AS BIGINT) / 4294967296.0 AS a,
+    g.greedy
+  FROM stores s JOIN greedy g ON g.region = s.region
+),
+assignments AS (
+  SELECT store_id, category, region,
+    CASE WHEN e < 0.15 THEN [0.10, 0.15, 0.20][CAST(floor(3 * a) AS INTEGER) + 1] ELSE greedy END AS discount,
+    e < 0.15 AS explored
+  FROM assign
+)
+"""
+
+_LEARNING_SQL = PROXY_BASE_SQL + _LEARNING_CTE_SQL
+ARM_PRIORS_SQL = _LEARNING_SQL + "SELECT * FROM priors"
+ARM_VALUES_SQL = _LEARNING_SQL + "SELECT * FROM arm_values"
+ASSIGN_ARMS_SQL = _LEARNING_SQL + "SELECT * FROM assignments"
+ARM_SHARE_SQL = _LEARNING_SQL + """
+SELECT region, category, discount, printf('%d%%', CAST(round(discount * 100) AS INTEGER)) AS label, count(*) AS assignments,
+  count(*) / sum(count(*)) OVER (PARTITION BY region, category) AS share
+FROM assignments GROUP BY region, category, discount
+"""

@@ -20,6 +20,7 @@ from ..config import (
     MECHANIC_DISCOUNTS,
 )
 from ..functions.scopes import with_region_scope
+from .enrich import SALES_CTES_SQL
 
 # Candidates the tuner evaluates: mechanic name and its discount.
 TUNER_MECHANICS = ("PCT10", "PCT15", "PCT20")
@@ -221,3 +222,74 @@ def elasticity_by_category(elasticity: DataFrame, product_dim: DataFrame) -> Dat
             (F.avg(F.col("elastic").cast("double")) * 100).alias("elastic_pct"),
         )
     )
+
+
+# Reference SQL (DuckDB) of the pricing reports; see ``enrich.SALES_CTES_SQL``.
+_ELASTICITY_CTE_SQL = """,
+fit AS (
+  SELECT region, sku_id,
+    count(*) FILTER (WHERE qty > 0 AND price > 0) AS n,
+    regr_slope(CASE WHEN qty > 0 AND price > 0 THEN ln(qty) END, CASE WHEN qty > 0 AND price > 0 THEN ln(price) END) AS slope,
+    min(CASE WHEN qty > 0 AND price > 0 THEN price END) AS pmin,
+    max(CASE WHEN qty > 0 AND price > 0 THEN price END) AS pmax
+  FROM scoped GROUP BY ALL
+),
+elasticity AS (
+  SELECT region, sku_id, n, beta, coalesce(beta, -1.2) AS beta_used, abs(coalesce(beta, -1.2)) > 1 AS elastic
+  FROM (SELECT *, CASE WHEN n >= 12 AND pmin < pmax THEN slope END AS beta FROM fit)
+),
+base_all AS (SELECT sku_id, count(*) AS n_rows, avg(qty) AS base_qty, greatest(avg(qty), 1.0) AS base_units FROM clean GROUP BY sku_id),
+recent AS (
+  SELECT region, sku_id, count(*) AS n_rows, avg(qty) AS rq, avg(margin) AS base_margin
+  FROM (SELECT *, row_number() OVER (PARTITION BY region, sku_id ORDER BY week_num DESC, store_id DESC) AS rn
+        FROM scoped WHERE promo_flag = 0)
+  WHERE rn <= 8 GROUP BY ALL
+),
+base_recent AS (
+  SELECT p.region, p.sku_id, coalesce(r.n_rows, 0) AS n_rows,
+    CASE WHEN r.n_rows IS NOT NULL THEN r.rq ELSE a.base_qty END AS base_qty,
+    greatest(CASE WHEN r.n_rows IS NOT NULL THEN r.rq ELSE a.base_qty END, 1.0) AS base_units, r.base_margin
+  FROM (SELECT DISTINCT region, sku_id FROM scoped) p
+  LEFT JOIN recent r USING (region, sku_id) LEFT JOIN base_all a USING (sku_id)
+),
+curve_in AS (
+  SELECT e.region, e.sku_id, e.beta, e.beta_used, b.base_units, d.base_price, d.cogs, d.category, d.brand
+  FROM elasticity e JOIN base_recent b USING (region, sku_id) LEFT JOIN product_dim d USING (sku_id)
+),
+curve AS (
+  SELECT c.*, m.mechanic, m.discount,
+    c.base_price * (1 - m.discount) AS price,
+    c.base_units * pow(1 - m.discount, c.beta_used) AS units,
+    (c.base_price * (1 - m.discount) - c.cogs) * c.base_units * pow(1 - m.discount, c.beta_used) AS margin
+  FROM curve_in c, (VALUES ('PCT10', 0.10), ('PCT15', 0.15), ('PCT20', 0.20), ('BOGO', 0.33)) m(mechanic, discount)
+),
+best AS (
+  SELECT region, sku_id, mechanic AS best_mechanic, discount AS best_discount, margin AS best_margin,
+    (base_price - cogs) * base_units AS no_discount_margin, margin - (base_price - cogs) * base_units AS gain
+  FROM (SELECT *, row_number() OVER (PARTITION BY region, sku_id ORDER BY margin DESC, discount ASC) AS rn
+        FROM curve WHERE mechanic IN ('PCT10', 'PCT15', 'PCT20') AND margin IS NOT NULL)
+  WHERE rn = 1
+)
+"""
+
+PRICE_ELASTICITY_SQL = "WITH" + SALES_CTES_SQL + _ELASTICITY_CTE_SQL + "SELECT * FROM elasticity"
+BASELINE_UNITS_ALL_SQL = "WITH" + SALES_CTES_SQL + _ELASTICITY_CTE_SQL + "SELECT * FROM base_all"
+BASELINE_UNITS_RECENT_SQL = "WITH" + SALES_CTES_SQL + _ELASTICITY_CTE_SQL + "SELECT * FROM base_recent"
+DISCOUNT_CURVE_SQL = (
+    "WITH" + SALES_CTES_SQL + _ELASTICITY_CTE_SQL
+    + "SELECT region, sku_id, mechanic, discount, price, units, margin FROM curve"
+)
+BEST_DISCOUNT_SQL = "WITH" + SALES_CTES_SQL + _ELASTICITY_CTE_SQL + "SELECT * FROM best"
+DISCOUNT_TUNER_SQL = "WITH" + SALES_CTES_SQL + _ELASTICITY_CTE_SQL + """
+SELECT c.region, c.sku_id, c.category, c.brand, c.beta, c.beta_used, c.base_units,
+  (c.base_price * 0.9 - c.cogs) * c.base_units * pow(0.9, c.beta_used) AS margin_10,
+  (c.base_price * 0.85 - c.cogs) * c.base_units * pow(0.85, c.beta_used) AS margin_15,
+  (c.base_price * 0.8 - c.cogs) * c.base_units * pow(0.8, c.beta_used) AS margin_20,
+  b.best_discount, b.gain
+FROM curve_in c LEFT JOIN best b USING (region, sku_id) WHERE c.cogs IS NOT NULL
+"""
+ELASTICITY_BY_CATEGORY_SQL = "WITH" + SALES_CTES_SQL + _ELASTICITY_CTE_SQL + """
+SELECT e.region, d.category, count(*) AS skus, count(e.beta) AS estimated, avg(e.beta) AS mean_beta,
+  median(e.beta) AS median_beta, 100 * avg(CASE WHEN e.elastic THEN 1.0 ELSE 0.0 END) AS elastic_pct
+FROM elasticity e LEFT JOIN product_dim d USING (sku_id) GROUP BY ALL
+"""

@@ -32,7 +32,7 @@ from ..config import (
 )
 from ..functions.hashing import md5_int
 from ..functions.scopes import with_region_scope
-from .enrich import region_scope_labels
+from .enrich import SALES_CTES_SQL, region_scope_labels
 from .pricing import elasticity_aggregates, finish_elasticity, recent_unpromoted
 
 SCOPE = ["region", "category"]
@@ -273,3 +273,110 @@ def top_capture(uplift: DataFrame, n: int = TOP_CAPTURE_SKUS) -> DataFrame:
             capture.alias("capture_pct"),
         )
     )
+
+
+# Reference SQL (DuckDB) of the uplift reports; see ``enrich.SALES_CTES_SQL``.
+UPLIFT_PROXY_CTE_SQL = """,
+scope_grid AS (SELECT r.region, c.category FROM region_scopes r, (SELECT DISTINCT category FROM product_dim) c),
+route AS (
+  SELECT g.region, g.category, coalesce(s.n_rows, 0) AS n_rows, coalesce(s.n_promo, 0) AS n_promo,
+    coalesce(s.n_rows, 0) - coalesce(s.n_promo, 0) AS n_control,
+    CASE WHEN coalesce(s.n_rows, 0) < 500 THEN NULL
+         WHEN coalesce(s.n_promo, 0) < 150 OR coalesce(s.n_rows, 0) - coalesce(s.n_promo, 0) < 150 THEN 'elasticity-proxy'
+         ELSE 't-learner' END AS route
+  FROM scope_grid g
+  LEFT JOIN (SELECT region, category, count(*) AS n_rows, count(*) FILTER (WHERE promo_flag = 1) AS n_promo
+             FROM scoped GROUP BY ALL) s USING (region, category)
+),
+pfit AS (
+  SELECT region, category, sku_id,
+    count(*) FILTER (WHERE qty > 0 AND price > 0) AS n,
+    count(*) FILTER (WHERE promo_flag = 0) AS n_control,
+    regr_slope(CASE WHEN qty > 0 AND price > 0 THEN ln(qty) END, CASE WHEN qty > 0 AND price > 0 THEN ln(price) END) AS slope,
+    min(CASE WHEN qty > 0 AND price > 0 THEN price END) AS pmin,
+    max(CASE WHEN qty > 0 AND price > 0 THEN price END) AS pmax
+  FROM scoped GROUP BY ALL
+),
+precent AS (
+  SELECT region, category, sku_id, greatest(avg(qty), 1.0) AS base_units, avg(margin) AS baseline_margin
+  FROM (SELECT *, row_number() OVER (PARTITION BY region, category, sku_id ORDER BY week_num DESC, store_id DESC) AS rn
+        FROM scoped WHERE promo_flag = 0)
+  WHERE rn <= 8 GROUP BY ALL
+),
+proxy_in AS (
+  SELECT f.region, f.category, f.sku_id, d.brand, d.price_tier, d.base_price, d.cogs, r.base_units, r.baseline_margin,
+    coalesce(CASE WHEN f.n >= 12 AND f.pmin < f.pmax THEN f.slope END, -1.2) AS beta
+  FROM pfit f JOIN precent r USING (region, category, sku_id) JOIN product_dim d USING (sku_id)
+  WHERE f.n_control >= 5 AND d.cogs IS NOT NULL
+),
+proxy AS (
+  SELECT region, category, sku_id, brand, price_tier, base_price, cogs, p AS pred_incremental_margin, baseline_margin,
+    p - 0.2 * abs(p) AS upl_ci_low, p + 0.2 * abs(p) AS upl_ci_high, 'elasticity-proxy' AS method
+  FROM (SELECT *, (0.85 * base_price - cogs) * base_units * pow(0.85, beta) - (base_price - cogs) * base_units AS p FROM proxy_in)
+)
+"""
+
+PROXY_BASE_SQL = "WITH" + SALES_CTES_SQL + UPLIFT_PROXY_CTE_SQL
+
+UPLIFT_ROUTE_SQL = PROXY_BASE_SQL + "SELECT * FROM route"
+UPLIFT_PROXY_SQL = PROXY_BASE_SQL + "SELECT * FROM proxy"
+UPLIFT_MATRIX_SQL = PROXY_BASE_SQL + """
+SELECT region, category, sku_id, pred_incremental_margin, pred_incremental_margin - upl_ci_low AS err_minus,
+  upl_ci_high - pred_incremental_margin AS err_plus, base_price, price_tier, brand, method
+FROM proxy
+"""
+CAPTURE_CURVE_SQL = PROXY_BASE_SQL + """,
+r AS (
+  SELECT region, category, sku_id, pred_incremental_margin, greatest(pred_incremental_margin, 0) AS pos,
+    row_number() OVER (PARTITION BY region, category ORDER BY pred_incremental_margin DESC, sku_id ASC) AS rank
+  FROM proxy
+)
+SELECT region, category, CAST(rank AS INTEGER) AS rank, sku_id, pred_incremental_margin, pos,
+  CASE WHEN sum(pos) OVER (PARTITION BY region, category) > 0
+       THEN 100 * sum(pos) OVER (PARTITION BY region, category ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+            / sum(pos) OVER (PARTITION BY region, category)
+       ELSE 0.0 END AS cum_pct
+FROM r
+"""
+TOP_CAPTURE_SQL = PROXY_BASE_SQL + """,
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY region, category ORDER BY pred_incremental_margin DESC, sku_id ASC) AS rank,
+    sum(greatest(pred_incremental_margin, 0)) OVER (PARTITION BY region, category) AS total_pos_uplift
+  FROM proxy
+),
+top AS (SELECT * FROM r WHERE rank <= 10)
+SELECT region, category, CAST(rank AS INTEGER) AS rank, sku_id, brand, base_price, cogs, pred_incremental_margin,
+  upl_ci_low, upl_ci_high, baseline_margin, method, total_pos_uplift,
+  CASE WHEN total_pos_uplift > 0
+       THEN 100 * sum(greatest(pred_incremental_margin, 0)) OVER (PARTITION BY region, category) / greatest(total_pos_uplift, 1e-9)
+       ELSE 0.0 END AS capture_pct
+FROM top
+"""
+
+BOOTSTRAP_INTERVAL_SQL = "WITH" + SALES_CTES_SQL + """,
+scope_last AS (SELECT region, category, max(week_num) AS last_w FROM scoped GROUP BY ALL),
+vals AS (
+  SELECT s.region, s.category, s.sku_id, s.margin AS value,
+    row_number() OVER (PARTITION BY s.region, s.category, s.sku_id ORDER BY s.week_num, s.store_id) AS k
+  FROM scoped s JOIN scope_last l USING (region, category)
+  WHERE s.week_num >= l.last_w - 7 AND s.margin IS NOT NULL
+),
+stats AS (SELECT region, category, sku_id, count(*) AS n, avg(value) AS mean FROM vals GROUP BY ALL),
+draws AS (
+  SELECT st.region, st.category, st.sku_id, r.r, j.j,
+    1 + CAST(('0x' || substr(md5('42:' || st.sku_id || ':' || r.r || ':' || j.j), 1, 8)) AS BIGINT) % st.n AS k
+  FROM stats st, range(1, 21) r(r), range(1, st.n + 1) j(j)
+  WHERE st.n >= 5
+),
+reps AS (
+  SELECT d.region, d.category, d.sku_id, d.r, avg(v.value) AS m
+  FROM draws d JOIN vals v USING (region, category, sku_id, k) GROUP BY ALL
+),
+ci AS (
+  SELECT region, category, sku_id, quantile_cont(m, 0.1) AS lo, quantile_cont(m, 0.9) AS hi FROM reps GROUP BY ALL
+)
+SELECT s.region, s.category, s.sku_id, s.n, s.mean,
+  CASE WHEN s.n < 5 THEN s.mean - 0.2 * abs(s.mean) ELSE c.lo END AS ci_low,
+  CASE WHEN s.n < 5 THEN s.mean + 0.2 * abs(s.mean) ELSE c.hi END AS ci_high
+FROM stats s LEFT JOIN ci c USING (region, category, sku_id)
+"""
