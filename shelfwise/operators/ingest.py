@@ -21,18 +21,24 @@ from ..config import VALID_MECHANICS
 from ..functions.weeks import week_id_from, week_id_is_wellformed, week_num_from
 from .enrich import SALES_CTES_SQL
 
-# Columns of the winning line, in the order that breaks ties between versions:
-# latest loaded_at, then greater qty, then greater price; the rest only makes
-# the choice deterministic when two different lines agree on all three.
-_VERSION_ORDER = ("loaded_at", "qty", "price")
-_VERSION_REST = (
+# Order between versions of a line: latest loaded_at, then greater qty, then
+# greater price.  The delivered week id settles the rest: lines equal in
+# store, SKU, week id and load time are copies, so the order is total.
+_VERSION_ORDER = ("loaded_at", "qty", "price", "week_id")
+
+# Columns carried from the winning version.  Each is its own ``max_by`` over the
+# same order, so a report that needs few of them lets Spark prune the others
+# from the scan.
+_PAYLOAD = (
+    "date",
+    "price",
     "promo_flag",
     "mechanic",
+    "qty",
     "pull_forward_next",
     "baskets",
     "stock_on_hand",
-    "date",
-    "week_id",
+    "loaded_at",
 )
 
 DELIVERED_COLUMNS = (
@@ -109,29 +115,30 @@ def checked_lines(epos: DataFrame, products: DataFrame, stores: DataFrame) -> Da
     return lines.withColumn("reason", reason).drop("_known_store", "_known_sku")
 
 
-def _version(order: tuple[str, ...] = _VERSION_ORDER + _VERSION_REST) -> Column:
-    return F.struct(*[F.col(c) for c in order])
+def _version() -> Column:
+    return F.struct(*[F.col(c) for c in _VERSION_ORDER])
 
 
 def latest_versions(valid: DataFrame) -> DataFrame:
     """One row per store, SKU and week: the latest valid version of the line."""
+    order = _version()
     return (
         valid.groupBy("store_id", "sku_id", "week_num")
-        .agg(F.max(_version()).alias("v"))
+        .agg(*[F.max_by(c, order).alias(c) for c in _PAYLOAD])
         .select(
             "store_id",
             "sku_id",
             F.col("week_num").cast("int").alias("week_num"),
             week_id_from(F.col("week_num")).alias("week_id"),
-            F.col("v.date").alias("date"),
-            F.col("v.price").alias("price"),
-            F.col("v.promo_flag").alias("promo_flag"),
-            F.col("v.mechanic").alias("promo_mechanic"),
-            F.col("v.qty").alias("qty"),
-            F.col("v.pull_forward_next").alias("pull_forward_next"),
-            F.col("v.baskets").alias("baskets"),
-            F.col("v.stock_on_hand").alias("stock_on_hand"),
-            F.col("v.loaded_at").alias("loaded_at"),
+            "date",
+            "price",
+            "promo_flag",
+            F.col("mechanic").alias("promo_mechanic"),
+            "qty",
+            "pull_forward_next",
+            "baskets",
+            "stock_on_hand",
+            "loaded_at",
         )
     )
 
