@@ -6,15 +6,15 @@ invalid lines.  Every line is checked once (``checked_lines``); the clean
 table, the quarantine, the restatement audit and the feed issue counts are all
 derived from that one checked frame.
 
-Scale: the latest-version rule is one ``max(struct(...))`` aggregate keyed by
-store, SKU and week, which Spark combines map-side before the only shuffle.
-The key is fine-grained, so a store holding a large share of the lines does
-not make a hot partition.
+Scale: the latest-version rule is one ``row_number`` window keyed by store,
+SKU and week; Spark keeps one row per group before the only shuffle.  The key
+is fine-grained, so a store holding a large share of the lines does not make a
+hot partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import VALID_MECHANICS
@@ -26,20 +26,7 @@ from .enrich import SALES_CTES_SQL
 # store, SKU, week id and load time are copies, so the order is total.
 _VERSION_ORDER = ("loaded_at", "qty", "price", "week_id")
 
-# Columns carried from the winning version.  Each is its own ``max_by`` over the
-# same order, so a report that needs few of them lets Spark prune the others
-# from the scan.
-_PAYLOAD = (
-    "date",
-    "price",
-    "promo_flag",
-    "mechanic",
-    "qty",
-    "pull_forward_next",
-    "baskets",
-    "stock_on_hand",
-    "loaded_at",
-)
+CLEAN_KEY = ("store_id", "sku_id", "week_num")
 
 DELIVERED_COLUMNS = (
     "store_id",
@@ -119,27 +106,33 @@ def _version() -> Column:
     return F.struct(*[F.col(c) for c in _VERSION_ORDER])
 
 
+def keep_latest(rows: DataFrame, order: tuple[str, ...] = _VERSION_ORDER) -> DataFrame:
+    """One row per store, SKU and week: the first row in descending ``order``.
+
+    A ``row_number() = 1`` filter over the key: Spark limits each group to one
+    row before the shuffle and sorts once after it, and the key is
+    fine-grained, so no store or SKU becomes a hot partition.
+    """
+    w = Window.partitionBy(*CLEAN_KEY).orderBy(*[F.col(c).desc() for c in order])
+    return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
 def latest_versions(valid: DataFrame) -> DataFrame:
     """One row per store, SKU and week: the latest valid version of the line."""
-    order = _version()
-    return (
-        valid.groupBy("store_id", "sku_id", "week_num")
-        .agg(*[F.max_by(c, order).alias(c) for c in _PAYLOAD])
-        .select(
-            "store_id",
-            "sku_id",
-            F.col("week_num").cast("int").alias("week_num"),
-            week_id_from(F.col("week_num")).alias("week_id"),
-            "date",
-            "price",
-            "promo_flag",
-            F.col("mechanic").alias("promo_mechanic"),
-            "qty",
-            "pull_forward_next",
-            "baskets",
-            "stock_on_hand",
-            "loaded_at",
-        )
+    return keep_latest(valid).select(
+        "store_id",
+        "sku_id",
+        F.col("week_num").cast("int").alias("week_num"),
+        week_id_from(F.col("week_num")).alias("week_id"),
+        "date",
+        "price",
+        "promo_flag",
+        F.col("mechanic").alias("promo_mechanic"),
+        "qty",
+        "pull_forward_next",
+        "baskets",
+        "stock_on_hand",
+        "loaded_at",
     )
 
 
