@@ -157,8 +157,8 @@ def sku_gross_margin(enriched: DataFrame) -> DataFrame:
     """Per region scope and SKU, the unweighted mean of row GM share (NULLs ignored)."""
     return (
         with_region_scope(enriched)
-        .groupBy("region", "sku_id")
-        .agg(F.first("category", ignorenulls=True).alias("category"), F.avg("gm_pct").alias("gm"))
+        .groupBy("region", "sku_id", "category")
+        .agg(F.avg("gm_pct").alias("gm"))
         .select("region", "sku_id", "category", "gm")
     )
 

@@ -91,11 +91,12 @@ def arm_values(priors: DataFrame, trials: DataFrame, weeks: int = LEARNING_WEEKS
 
 def best_arm(values: DataFrame, week: int = LEARNING_WEEKS) -> DataFrame:
     """Per scope: the discount of highest Q at ``week``, smaller discount on ties."""
+    order = Window.partitionBy(*SCOPE).orderBy(F.col("q").desc(), F.col("discount").asc())
     return (
         values.filter(F.col("week") == week)
-        .groupBy(*SCOPE)
-        .agg(F.max(F.struct(F.col("q"), (-F.col("discount")).alias("_neg"))).alias("_b"))
-        .select(*SCOPE, (-F.col("_b._neg")).alias("greedy_discount"))
+        .withColumn("_rn", F.row_number().over(order))
+        .filter(F.col("_rn") == 1)
+        .select(*SCOPE, F.col("discount").alias("greedy_discount"))
     )
 
 

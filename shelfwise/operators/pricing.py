@@ -166,22 +166,17 @@ def best_discount(curve: DataFrame, candidates: tuple[str, ...] = TUNER_MECHANIC
     """Per scope and SKU: the candidate of highest margin (smaller discount on ties) and
     its gain over selling at the regular price.  SKUs without a cost are absent."""
     rows = curve.filter(F.col("mechanic").isin(*candidates) & F.col("margin").isNotNull())
-    best = F.max(F.struct(F.col("margin"), (-F.col("discount")).alias("_neg"), F.col("mechanic"), F.col("discount")))
-    agg = rows.groupBy("region", "sku_id").agg(
-        best.alias("_b"),
-        F.first("base_price").alias("base_price"),
-        F.first("cogs").alias("cogs"),
-        F.first("base_units").alias("base_units"),
-    )
+    order = Window.partitionBy("region", "sku_id").orderBy(F.col("margin").desc(), F.col("discount").asc())
+    best = rows.withColumn("_rn", F.row_number().over(order)).filter(F.col("_rn") == 1)
     no_disc = (F.col("base_price") - F.col("cogs")) * F.col("base_units")
-    return agg.select(
+    return best.select(
         "region",
         "sku_id",
-        F.col("_b.mechanic").alias("best_mechanic"),
-        F.col("_b.discount").alias("best_discount"),
-        F.col("_b.margin").alias("best_margin"),
+        F.col("mechanic").alias("best_mechanic"),
+        F.col("discount").alias("best_discount"),
+        F.col("margin").alias("best_margin"),
         no_disc.alias("no_discount_margin"),
-        (F.col("_b.margin") - no_disc).alias("gain"),
+        (F.col("margin") - no_disc).alias("gain"),
     )
 
 

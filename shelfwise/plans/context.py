@@ -4,13 +4,21 @@
 derived frames every report starts from (checked lines, clean sales, the
 product dimension, enriched sales).  Each property is built on first use and
 reused afterwards, so a job that produces several reports plans the ingest
-once.  ``materialise`` writes the heavy frames to the shared checkpoint folder
-when a job will read them many times; that also cuts their lineage, so a lost
-executor re-reads a file instead of recomputing the ingest.
+once.
+
+Clean and enriched sales are checkpointed to the shared folder
+(``spark.checkpoint.dir``) the first time a session needs them for a given
+set of input files, and later reports in the same session read those files:
+the ingest runs once per feed, not once per report, and a lost executor
+re-reads a file instead of recomputing the ingest.  The key includes each
+input file's size and modification time, so a changed feed is ingested again.
+Inputs that are not local paths are not fingerprinted and are always read
+fresh.
 """
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +29,38 @@ from ..operators.ingest import checked_lines, latest_versions, product_dimension
 from ..sources.tables import Tables, load_tables
 
 
+# Checkpointed clean and enriched frames per session and input fingerprint.
+_MATERIALISED: dict[tuple, dict[str, DataFrame]] = {}
+
+_INPUTS = ("epos", "products", "stores")
+
+
+def _fingerprint(spark: SparkSession, data_dir: str) -> tuple | None:
+    stats = []
+    for name in _INPUTS:
+        path = os.path.join(data_dir, f"{name}.parquet")
+        if "://" in path or not os.path.exists(path):
+            return None
+        st = os.stat(path)
+        stats.append((name, st.st_size, st.st_mtime_ns))
+    return (spark.sparkContext.applicationId, os.path.abspath(data_dir), tuple(stats))
+
+
 class SalesData:
-    def __init__(self, spark: SparkSession, data_dir: str, tables: Tables | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, tables: Tables | None = None, reuse: bool = True):
         self.spark = spark
         self.data_dir = data_dir
         self.tables = tables or load_tables(spark, data_dir)
+        key = _fingerprint(spark, data_dir) if reuse and tables is None else None
+        self._cache = _MATERIALISED.setdefault(key, {}) if key is not None else None
+
+    def _shared(self, name: str, build) -> DataFrame:
+        """``build()`` checkpointed once per session and input fingerprint."""
+        if self._cache is None:
+            return build()
+        if name not in self._cache:
+            self._cache[name] = build().checkpoint(eager=True)
+        return self._cache[name]
 
     @cached_property
     def checked(self) -> DataFrame:
@@ -34,7 +69,7 @@ class SalesData:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return latest_versions(self.checked.filter(F.col("reason").isNull()))
+        return self._shared("clean", lambda: latest_versions(self.checked.filter(F.col("reason").isNull())))
 
     @cached_property
     def product_dim(self) -> DataFrame:
@@ -46,16 +81,19 @@ class SalesData:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return enrich_sales(self.clean, self.product_dim, self.stores)
+        return self._shared("enriched", lambda: enrich_sales(self.clean, self.product_dim, self.stores))
 
     @cached_property
     def grid(self) -> DataFrame:
         return scope_category_week_grid(self.stores, self.product_dim, self.clean)
 
     def materialise(self) -> "SalesData":
-        """Checkpoint clean and enriched sales to the shared folder (eagerly)."""
-        self.__dict__["clean"] = self.clean.checkpoint(eager=True)
-        self.__dict__["enriched"] = enrich_sales(self.clean, self.product_dim, self.stores).checkpoint(
-            eager=True
-        )
+        """Make sure clean and enriched sales are checkpointed in the shared folder."""
+        if self._cache is None:
+            self.__dict__["clean"] = self.clean.checkpoint(eager=True)
+            self.__dict__["enriched"] = enrich_sales(self.clean, self.product_dim, self.stores).checkpoint(
+                eager=True
+            )
+        else:
+            _ = (self.clean, self.enriched)
         return self

@@ -3,7 +3,7 @@ do not depend on partitioning."""
 
 import pytest
 
-from shelfwise.operators import uplift
+from shelfwise.operators import explore, uplift
 from shelfwise.plans import exploration, impact_jobs, pricing_jobs, quality_jobs, uplift_jobs
 from shelfwise.plans.context import SalesData
 from tests.oracle import _normalise
@@ -33,7 +33,8 @@ def test_no_python_in_plan(spark, small_dir, name):
 
 
 def test_scan_reads_only_needed_columns(spark, small_dir):
-    plan = _plan(exploration.kpi_summary(spark, small_dir))
+    d = SalesData(spark, small_dir, reuse=False)
+    plan = _plan(explore.kpi_summary(d.clean, d.product_dim, d.stores))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "epos" in line]
     assert scans, plan
     for line in scans:
