@@ -12,9 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_week_partitioned(df: DataFrame, path: str, partition_col: str = "week_num") -> None:
+def write_week_partitioned(
+    df: DataFrame, path: str, partition_col: str = "week_num", cluster_by: tuple[str, ...] = ()
+) -> None:
+    """Replace the ``partition_col`` partitions present in ``df``, leaving the others.
+
+    Rows are range-partitioned on the partition column (then ``cluster_by``)
+    first, so each task writes a contiguous, sorted slice: a handful of files
+    per week instead of one per task and week, and sorted row groups that let
+    readers skip data by store or SKU.
+    """
+    keys = (partition_col, *cluster_by)
     (
-        df.write.mode("overwrite")
+        df.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
