@@ -31,6 +31,7 @@ from ..config import (
     UPLIFT_RECENT_WEEKS,
 )
 from ..functions.hashing import md5_int
+from ..functions.ranking import rank_within
 from ..functions.scopes import with_region_scope
 from .enrich import SALES_CTES_SQL, region_scope_labels
 from .pricing import elasticity_aggregates, finish_elasticity, recent_unpromoted
@@ -216,19 +217,25 @@ def _by_uplift(keys: list[str]) -> Window:
 
 
 def capture_curve(uplift: DataFrame) -> DataFrame:
-    """Per scope, SKUs by uplift: rank, positive uplift and cumulative share (%) of it."""
+    """Per scope, SKUs by uplift: rank, positive uplift and cumulative share (%) of it.
+
+    Ranks and running sums come from ``rank_within``, so a scope with very many
+    SKUs is spread over many tasks.
+    """
     pos = F.greatest(F.col("pred_incremental_margin"), F.lit(0.0))
-    ranked = uplift.select(*SCOPE, "sku_id", "pred_incremental_margin").withColumn("pos", pos)
-    order = _by_uplift(SCOPE)
-    running = F.sum("pos").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    total = F.sum("pos").over(Window.partitionBy(*SCOPE))
-    return ranked.select(
+    rows = uplift.select(*SCOPE, "sku_id", "pred_incremental_margin").withColumn("pos", pos)
+    order = [F.col("pred_incremental_margin").desc(), F.col("sku_id").asc()]
+    ranked = rank_within(rows, SCOPE, order, sum_col="pos", running_col="_running")
+    totals = scope_positive_totals(uplift)
+    return ranked.join(totals, SCOPE).select(
         *SCOPE,
-        F.row_number().over(order).alias("rank"),
+        "rank",
         "sku_id",
         "pred_incremental_margin",
         "pos",
-        F.when(total > 0, running * 100 / total).otherwise(F.lit(0.0)).alias("cum_pct"),
+        F.when(F.col("total_pos_uplift") > 0, F.col("_running") * 100 / F.col("total_pos_uplift"))
+        .otherwise(F.lit(0.0))
+        .alias("cum_pct"),
     )
 
 
