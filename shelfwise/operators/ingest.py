@@ -102,10 +102,6 @@ def checked_lines(epos: DataFrame, products: DataFrame, stores: DataFrame) -> Da
     return lines.withColumn("reason", reason).drop("_known_store", "_known_sku")
 
 
-def _version() -> Column:
-    return F.struct(*[F.col(c) for c in _VERSION_ORDER])
-
-
 def keep_latest(rows: DataFrame, order: tuple[str, ...] = _VERSION_ORDER) -> DataFrame:
     """One row per store, SKU and week: the first row in descending ``order``.
 
@@ -171,33 +167,54 @@ def epos_quarantine(epos: DataFrame, products: DataFrame, stores: DataFrame) ->
 
 
 def restated_keys(checked: DataFrame) -> DataFrame:
-    """Store-SKU-week keys with two or more distinct valid lines, first and final version.
+    """Store-SKU-week keys with two or more distinct valid lines, with first and final version.
 
     A distinct line is identified by its delivered ``week_id`` and ``loaded_at``
-    (lines equal in store, SKU, week id and load time are copies).
+    (lines equal in store, SKU, week id and load time are copies).  The first
+    version loads earliest (then fewer units, lower price); the final one is
+    the version the clean table keeps.  One shuffle by key serves the count
+    and both orderings; the pivot to one row per key is a hash aggregate.
     """
-    first = F.min(F.struct("loaded_at", "qty", "price")).alias("first")
-    final = F.max(_version()).alias("final")
-    return (
+    key = list(CLEAN_KEY)
+    lines = (
         checked.filter(F.col("reason").isNull())
-        .groupBy("store_id", "sku_id", "week_num")
-        .agg(F.count_distinct("week_id", "loaded_at").alias("versions"), first, final)
-        .filter(F.col("versions") >= 2)
+        .select(*key, "week_id", "loaded_at", "qty", "price")
+        .dropDuplicates([*key, "week_id", "loaded_at"])
+    )
+    by_key = Window.partitionBy(*key)
+    first_w = by_key.orderBy(F.col("loaded_at").asc(), F.col("qty").asc(), F.col("price").asc())
+    final_w = by_key.orderBy(*[F.col(c).desc() for c in _VERSION_ORDER])
+    marked = (
+        lines.withColumn("_versions", F.count(F.lit(1)).over(by_key))
+        .filter(F.col("_versions") >= 2)
+        .withColumn("_first", F.row_number().over(first_w) == 1)
+        .withColumn("_final", F.row_number().over(final_w) == 1)
+        .filter(F.col("_first") | F.col("_final"))
+    )
+
+    def pick(flag: str, col: str, name: str) -> Column:
+        return F.max(F.when(F.col(flag), F.col(col))).alias(name)
+
+    return marked.groupBy(*key).agg(
+        pick("_first", "qty", "first_qty"),
+        pick("_first", "price", "first_price"),
+        pick("_first", "loaded_at", "first_at"),
+        pick("_final", "qty", "final_qty"),
+        pick("_final", "price", "final_price"),
+        pick("_final", "loaded_at", "final_at"),
     )
 
 
 def late_restatement_audit(checked: DataFrame) -> DataFrame:
     """Per week: restated keys, net change in units and revenue, and the longest delay."""
     keys = restated_keys(checked)
-    delay_days = F.floor(
-        (F.unix_micros("final.loaded_at") - F.unix_micros("first.loaded_at")) / F.lit(86_400_000_000)
-    )
+    delay_days = F.floor((F.unix_micros("final_at") - F.unix_micros("first_at")) / F.lit(86_400_000_000))
     return keys.groupBy("week_num").agg(
         F.count(F.lit(1)).alias("restated_keys"),
-        F.sum(F.col("final.qty") - F.col("first.qty")).cast("bigint").alias("qty_change"),
-        F.sum(
-            F.col("final.price") * F.col("final.qty") - F.col("first.price") * F.col("first.qty")
-        ).alias("revenue_change"),
+        F.sum(F.col("final_qty") - F.col("first_qty")).cast("bigint").alias("qty_change"),
+        F.sum(F.col("final_price") * F.col("final_qty") - F.col("first_price") * F.col("first_qty")).alias(
+            "revenue_change"
+        ),
         F.max(delay_days).cast("int").alias("max_delay_days"),
     ).select(
         F.col("week_num").cast("int").alias("week_num"),
