@@ -27,3 +27,24 @@ def with_region_scope(df: DataFrame, region_col: str = "region") -> DataFrame:
 def scope_matches(scope_region: Column, row_region: Column) -> Column:
     """True when a row of ``row_region`` belongs to the scope ``scope_region``."""
     return (scope_region == F.lit(ALL_REGIONS)) | (scope_region == row_region)
+
+
+def filter_scope(
+    df: DataFrame,
+    region: str | None = None,
+    category: str | None = None,
+    sku_id: str | None = None,
+    week_id: str | None = None,
+) -> DataFrame:
+    """Equality filters for a single-scope view; ``None`` (or All Regions for the
+    region) leaves that column unfiltered.  Filters on stored columns reach the
+    parquet scan as pushed-down predicates."""
+    conditions = []
+    if region is not None and region != ALL_REGIONS:
+        conditions.append(F.col("region") == region)
+    for col, value in (("category", category), ("sku_id", sku_id), ("week_id", week_id)):
+        if value is not None:
+            conditions.append(F.col(col) == value)
+    for cond in conditions:
+        df = df.filter(cond)
+    return df

@@ -24,9 +24,16 @@ def _lag_weeks(value: str, weeks: int) -> Column:
     return F.first(value).over(w)
 
 
-def naive_counterfactual(series: DataFrame, season: int = SEASON_LENGTH) -> DataFrame:
-    """Counterfactual = value a season earlier, else the mean of the whole series."""
-    mean = F.avg("value").over(Window.partitionBy(*SERIES))
+def naive_counterfactual(
+    series: DataFrame, season: int = SEASON_LENGTH, intervention_week: int | None = None
+) -> DataFrame:
+    """Counterfactual = value a season earlier, else the mean of the whole series.
+
+    With ``intervention_week`` the fallback mean uses only the weeks before it,
+    so the counterfactual does not absorb the effect being measured.
+    """
+    before = F.col("value") if intervention_week is None else F.when(F.col("week_num") < intervention_week, F.col("value"))
+    mean = F.avg(before).over(Window.partitionBy(*SERIES))
     return series.select(
         *SERIES,
         "week_num",
@@ -63,9 +70,14 @@ def seasonal_counterfactual(series: DataFrame, season: int = SEASON_LENGTH) -> D
     )
 
 
-def impact_summary(counterfactual: DataFrame) -> DataFrame:
-    """Per series: total and peak weekly incremental and the share (%) of positive weeks."""
+def impact_summary(counterfactual: DataFrame, intervention_week: int | None = None) -> DataFrame:
+    """Per series: total and peak weekly incremental and the share (%) of positive weeks.
+
+    With ``intervention_week`` only the weeks from it on are summarised.
+    """
     inc = F.col("actual") - F.col("counterfactual")
+    if intervention_week is not None:
+        counterfactual = counterfactual.filter(F.col("week_num") >= intervention_week)
     return counterfactual.groupBy(*SERIES).agg(
         F.sum(inc).alias("total_incremental"),
         F.max(inc).alias("peak_incremental"),

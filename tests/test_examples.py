@@ -178,3 +178,32 @@ def test_recommendation_priority(spark):
     df = spark.createDataFrame(rows, "region string, category string, sku_id string, p double, lo double")
     got = [r.x for r in df.select(insights.recommendation_priority(F.col("p"), F.col("lo")).alias("x")).orderBy("sku_id").collect()]
     assert got == pytest.approx([8.0, -2.0, 10.0, 0.0], abs=1e-6)
+
+
+def test_intervention_week_uses_earlier_mean(spark):
+    s = _series(spark, [10, 20, 30, 40])
+    cf = impact.naive_counterfactual(s, intervention_week=3)
+    assert [r.counterfactual for r in cf.orderBy("week_num").collect()] == [15.0] * 4
+    summ = impact.impact_summary(cf, intervention_week=3).first()
+    assert (summ.total_incremental, summ.peak_incremental, summ.pct_positive) == (40.0, 25.0, 100.0)
+
+
+def test_scaled_lift_baseline(spark):
+    rows = [
+        ("Coastal", "S1", "R1", 1, "Rice", 0, "NONE", 10, 40.0, 0),
+        ("Coastal", "S2", "R1", 1, "Rice", 0, "NONE", 10, 44.0, 0),
+        ("Coastal", "S1", "R1", 2, "Rice", 1, "PCT15", 20, 60.0, 0),
+        ("Coastal", "S2", "R1", 2, "Rice", 1, "PCT15", 20, 70.0, 0),
+    ]
+    enriched = _enriched(spark, rows)
+    frame = net_impact.net_impact_frame(enriched, enriched.select("week_num"), scale_baseline=True)
+    got = frame.filter("region = 'Coastal' AND week_num = 2").first()
+    assert got.lift == pytest.approx(130.0 - 2 * 42.0)
+
+
+def test_filter_scope(spark):
+    from shelfwise.functions.scopes import filter_scope
+
+    df = spark.createDataFrame([("Coastal", "Rice"), ("Capital", "Rice"), ("Coastal", "Oils")], "region string, category string")
+    assert filter_scope(df, region="All Regions", category="Rice").count() == 2
+    assert filter_scope(df, region="Coastal").count() == 2
