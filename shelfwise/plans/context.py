@@ -36,6 +36,11 @@ _INPUTS = ("epos", "products", "stores")
 
 
 def _fingerprint(spark: SparkSession, data_dir: str) -> tuple | None:
+    """Session id, folder and (size, mtime) of each input file; None when unknown."""
+    try:
+        app = spark.sparkContext.applicationId
+    except Exception:
+        return None
     stats = []
     for name in _INPUTS:
         path = os.path.join(data_dir, f"{name}.parquet")
@@ -43,7 +48,7 @@ def _fingerprint(spark: SparkSession, data_dir: str) -> tuple | None:
             return None
         st = os.stat(path)
         stats.append((name, st.st_size, st.st_mtime_ns))
-    return (spark.sparkContext.applicationId, os.path.abspath(data_dir), tuple(stats))
+    return (app, os.path.abspath(data_dir), tuple(stats))
 
 
 class SalesData:
