@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import quality
@@ -36,5 +34,5 @@ def qa_scan(spark: SparkSession, data_dir: str, export_dir: str | None = None) -
     table = fresh_path(spark, "qa_findings")
     write_table(findings, table)
     back = spark.read.parquet(table)
-    export_csv(back, export_dir or os.path.join(table + "_csv"), ["category"])
+    export_csv(back, export_dir or table + "_csv", ["category"])
     return back
