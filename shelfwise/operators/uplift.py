@@ -171,7 +171,7 @@ def bootstrap_interval(
     """
     w = Window.partitionBy(*keys).orderBy("week_num", "store_id")
     numbered = values.withColumn("_k", F.row_number().over(w))
-    stats = numbered.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"))
+    stats = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"))
     draws = (
         stats.filter(F.col("n") >= min_rows)
         .select(*keys, "n", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("_r"))
