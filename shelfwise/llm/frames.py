@@ -21,3 +21,11 @@ def whole_text(column: str) -> Column:
 def null_safe_key(column: str) -> Column:
     """A string that differs for every value of ``column``, null included."""
     return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit("null"))
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

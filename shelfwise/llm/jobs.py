@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import bpe, exact_dedup, line_dedup, quality
+from . import bpe, exact_dedup, line_dedup, mixing, quality, secret_scan
 from .frames import read_rows
 
 
@@ -31,3 +31,14 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that its source repeats."""
     docs = read_rows(spark, data_dir, "documents")
     return line_dedup.drop_boilerplate(docs).select("doc_id", "source", "text", "lines_dropped")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document the weighted mix of all sources takes."""
+    taken = mixing.words_taken(mixing.mix_sources(read_rows(spark, data_dir, "documents")))
+    return taken.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, by format rule and by the character model."""
+    return secret_scan.secret_report(read_rows(spark, data_dir, "documents"))
