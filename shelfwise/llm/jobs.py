@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import bpe, exact_dedup, line_dedup, mixing, quality, secret_scan
+from . import bpe, exact_dedup, line_dedup, mixing, quality, secret_scan, warc
 from .frames import read_rows
 
 
@@ -42,3 +42,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document, by format rule and by the character model."""
     return secret_scan.secret_report(read_rows(spark, data_dir, "documents"))
+
+
+def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's archive record, written, indexed, looked up and read back."""
+    return warc.archive_pages(read_rows(spark, data_dir, "pages")).drop("url")
