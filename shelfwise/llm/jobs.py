@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import bpe, exact_dedup, line_dedup, mixing, quality, secret_scan, warc
+from . import bpe, embedding_dedup, exact_dedup, line_dedup, minhash, mixing, quality, secret_scan, warc
 from .frames import read_rows
 
 
@@ -47,3 +47,13 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's archive record, written, indexed, looked up and read back."""
     return warc.archive_pages(read_rows(spark, data_dir, "pages")).drop("url")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to."""
+    return minhash.near_duplicates(read_rows(spark, data_dir, "documents"))
+
+
+def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of every embedding among those with its label."""
+    return embedding_dedup.link_embeddings(read_rows(spark, data_dir, "embeddings"))
