@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import bpe, embedding_dedup, exact_dedup, line_dedup, minhash, mixing, quality, secret_scan, warc
+from . import bpe, embedding_dedup, exact_dedup, line_dedup, minhash, mixing, quality, secret_scan, token_store, warc
 from .frames import read_rows
 
 
@@ -57,3 +57,9 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and components of every embedding among those with its label."""
     return embedding_dedup.link_embeddings(read_rows(spark, data_dir, "embeddings"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, length and checksum of every document in the token-id files."""
+    path = bpe.tokenizer_path("word_bpe_49k.json")
+    return token_store.store_texts(read_rows(spark, data_dir, "documents"), path, end_id=2)

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .frames import whole_text
+from .frames import unused_name, whole_text
 from .groups import compare_in_groups, connected_components, local_components
 
 SHINGLE_WORDS = 5
@@ -244,5 +244,6 @@ def similar_pairs(
 
 def keep_one_per_class(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the near-duplicates of a document with a smaller id; all columns stay."""
-    dropped = near_duplicates(docs, doc_id, text).filter(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, F.col(doc_id) == F.col("dropped_id"), "left_anti")
+    gone = unused_name(docs, "gone_id")
+    dropped = near_duplicates(docs, doc_id, text).filter(~F.col("kept")).select(F.col("doc_id").alias(gone))
+    return docs.join(dropped, F.col(doc_id) == F.col(gone), "left_anti")

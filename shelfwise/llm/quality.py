@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .frames import whole_text
@@ -25,8 +25,8 @@ from .frames import whole_text
 class ClassifierSettings:
     """Parameters of the fit.
 
-    ``max_rows`` bounds the labelled rows used, drawn by a hash of the text
-    statistics' row id; everything else about the fit has a fixed size.
+    ``max_rows`` bounds the labelled rows used, drawn by a hash of their ids;
+    everything else about the fit has a fixed size.
     """
 
     n_features: int = 256
@@ -176,43 +176,72 @@ def fit_quality_model(labelled: DataFrame, settings: ClassifierSettings = Classi
 FIT_PARTITIONS = 12
 
 
-def score_quality(
-    docs: DataFrame,
-    labels: DataFrame,
-    doc_id: str = "doc_id",
-    text: str = "text",
-    settings: ClassifierSettings = ClassifierSettings(),
-) -> DataFrame:
-    """Score every document for quality and return doc_id, held_out, score and predicted.
+def _fold(doc_id: str) -> Column:
+    """crc32 of the id as text, modulo 4: 0 and 1 fit the ridge, 3 calibrates and 2 is held out."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4
+
 
-    Learns from ``labels`` (doc_id, quality) where crc32 of the id as text,
-    modulo 4, is not 2; the rows with remainder 2 are held out.  Remainder 3
-    calibrates, 0 and 1 fit the ridge.  Only the text is scored.  Null and
-    empty texts get the score of a text without words.  A null quality is no
-    label, and a null id is never held out nor labelled.
+def learn_quality(described: DataFrame, labels: DataFrame, settings: ClassifierSettings = ClassifierSettings()) -> QualityModel:
+    """Fit a model on the labelled rows of ``described`` (doc_id, statistics) that are not held out.
+
+    ``labels`` holds doc_id and quality; a null quality is no label.
     """
-    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    scored = add_statistics(rows).drop("text").checkpoint()
-    known = labels.select(F.col("doc_id"), F.col("quality").cast("double").alias("label")).dropna()
+    known = labels.select("doc_id", F.col("quality").cast("double").alias("label")).dropna().filter(_fold("doc_id") != 2)
     labelled = (
-        scored.join(known.filter(fold != 2), "doc_id")
-        .select("doc_id", "statistics", "label", (fold == 3).cast("int").alias("fold"))
+        described.join(known, "doc_id")
+        .select("doc_id", "statistics", "label", (_fold("doc_id") == 3).cast("int").alias("fold"))
         .checkpoint()
     )
     n = labelled.count()
     if n > settings.max_rows:
         draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
         labelled = labelled.filter(draw < settings.max_rows / n)
-    model = fit_quality_model(labelled.repartition(FIT_PARTITIONS, "doc_id"), settings)
+    return fit_quality_model(labelled.repartition(FIT_PARTITIONS, "doc_id"), settings)
+
+
+def add_score(described: DataFrame, model: QualityModel, statistics: str = "statistics", out: str = "score") -> DataFrame:
+    """Add the quality score, 0 to 1, of each row of text statistics."""
 
     @F.arrow_udf("double")
-    def score(statistics: pa.Array) -> pa.Array:
-        x = statistics.flatten().to_numpy(zero_copy_only=False).reshape(-1, N_STATISTICS)
+    def score(arrays: pa.Array) -> pa.Array:
+        x = arrays.flatten().to_numpy(zero_copy_only=False).reshape(-1, N_STATISTICS)
         return pa.array(model.score(x))
 
-    return (
-        scored.withColumn("score", score("statistics"))
-        .select("doc_id", F.coalesce(fold == 2, F.lit(False)).alias("held_out"), "score")
-        .withColumn("predicted", (F.col("score") >= settings.threshold).cast("int"))
+    return described.withColumn(out, score(statistics))
+
+
+def score_quality(
+    docs: DataFrame,
+    labels: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    settings: ClassifierSettings = ClassifierSettings(),
+) -> DataFrame:
+    """Score every document for quality and return doc_id, held_out, score and predicted.
+
+    Learns from ``labels`` (doc_id, quality), but never from the held-out
+    quarter.  Only the text is scored.  Null and empty texts get the score of a
+    text without words; a row without an id is never held out.
+    """
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    described = add_statistics(rows).drop("text").checkpoint()
+    scored = add_score(described, learn_quality(described, labels, settings))
+    held_out = F.coalesce(_fold("doc_id") == 2, F.lit(False))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= settings.threshold).cast("int").alias("predicted")
     )
+
+
+def keep_good(
+    docs: DataFrame,
+    labels: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    settings: ClassifierSettings = ClassifierSettings(),
+) -> DataFrame:
+    """The rows of ``docs`` whose text the classifier accepts; all columns stay."""
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    model = learn_quality(add_statistics(rows).drop("text").checkpoint(), labels, settings)
+    described = docs.select(F.struct("*").alias("doc"), F.col(text).alias("text"))
+    scored = add_score(add_statistics(described).drop("text"), model)
+    return scored.filter(F.col("score") >= settings.threshold).select("doc.*")

@@ -23,11 +23,11 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_path
+from .files import list_files, open_file, write_binary
 from .frames import whole_text
 
 #: Captures in one compressed index block.
@@ -44,22 +44,6 @@ def gzip_member(data: bytes) -> bytes:
     return packer.compress(data) + packer.flush()
 
 
-def write_members(rows: DataFrame, path: str) -> None:
-    """Write the binary column ``member`` as files of gzip members, in the order of each partition."""
-    (
-        rows.select(F.col("member").cast("string").alias("value"))
-        .write.option("encoding", "ISO-8859-1")
-        .option("lineSep", SEPARATOR.decode("latin-1"))
-        .option("compression", "none")
-        .text(path)
-    )
-
-
-def _open(uri: str) -> pa.NativeFile:
-    files, path = pafs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", uri))
-    return files.open_input_file(path)
-
-
 def read_range(file: pa.NativeFile, offset: int, length: int) -> bytes:
     """The content of the gzip member at a byte range."""
     return zlib.decompress(file.read_at(length, offset), 31)
@@ -191,13 +175,7 @@ def write_archive(
             packed = [gzip_member(warc_record(i, u, h.encode(), r, ru, date)) for i, u, h, r, ru in zip(*columns)]
             yield pa.RecordBatch.from_pydict({"member": pa.array(packed, pa.binary())})
 
-    write_members(records.mapInArrow(build, "member binary"), path)
-
-
-def _file_list(spark: SparkSession, path: str) -> DataFrame:
-    """The files of a folder, one per partition task, without reading their content."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "length")
-    return files.filter("length > 0").repartition("path")
+    write_binary(records.mapInArrow(build, "member binary"), "member", path, SEPARATOR)
 
 
 def build_index(spark: SparkSession, archive: str, path: str) -> None:
@@ -205,7 +183,7 @@ def build_index(spark: SparkSession, archive: str, path: str) -> None:
 
     def captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name in (p for batch in batches for p in batch.column("path").to_pylist()):
-            with _open(name) as file:
+            with open_file(name) as file:
                 rows = []
                 for offset, length, record in members(file):
                     fields = parse_record(record)
@@ -227,20 +205,20 @@ def build_index(spark: SparkSession, archive: str, path: str) -> None:
         if lines:
             yield pa.RecordBatch.from_pydict({"member": pa.array([gzip_member("\n".join(lines).encode())], pa.binary())})
 
-    found = _file_list(spark, archive).mapInArrow(captures, "key string, file string, offset long, length long")
+    found = list_files(spark, archive).mapInArrow(captures, "key string, file string, offset long, length long")
     ordered = found.checkpoint().repartitionByRange("key").sortWithinPartitions("key", "file", "offset")
-    write_members(ordered.mapInArrow(blocks, "member binary"), f"{path}/blocks")
+    write_binary(ordered.mapInArrow(blocks, "member binary"), "member", f"{path}/blocks", SEPARATOR)
 
     def directory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name in (p for batch in batches for p in batch.column("path").to_pylist()):
-            with _open(name) as file:
+            with open_file(name) as file:
                 rows = [(block.split(b"\n", 1)[0].decode(), offset, length) for offset, length, block in members(file)]
             keys = [" ".join(r[0].split(" ")[:2]) for r in rows]
             yield pa.RecordBatch.from_pydict(
                 {"file": [name] * len(rows), "first_key": keys, "offset": [r[1] for r in rows], "length": [r[2] for r in rows]}
             )
 
-    blocks_read = _file_list(spark, f"{path}/blocks")
+    blocks_read = list_files(spark, f"{path}/blocks")
     blocks_read.mapInArrow(directory, "file string, first_key string, offset long, length long").write.parquet(f"{path}/directory")
 
 
@@ -265,7 +243,7 @@ def look_up(spark: SparkSession, index: str, wanted: DataFrame) -> DataFrame:
         blocks = blocks.sort_values("first_key", kind="stable")
         first, offsets, lengths = (blocks[c].tolist() for c in ("first_key", "offset", "length"))
         found, last, lines = [], -1, {}
-        with _open(name[0]) as file:
+        with open_file(name[0]) as file:
             for key in sorted(set(keys["key"])):
                 at = bisect_right(first, key) - 1
                 # Records with one key can run over several blocks; the earlier ones then end with that key.
@@ -299,7 +277,7 @@ def read_records(ranges: DataFrame, archive: str) -> DataFrame:
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, part in batch.groupby("file"):
-                with _open(f"{archive}/{name}") as file:
+                with open_file(f"{archive}/{name}") as file:
                     rows = [parse_record(read_range(file, int(o), int(n))) for o, n in zip(part["offset"], part["length"])]
                 frame = pd.DataFrame(rows)
                 yield frame.astype({"page_id": "Int64", "refers_to": "Int64"})
