@@ -27,9 +27,10 @@ def write_binary(rows: DataFrame, column: str, path: str, separator: bytes) -> N
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """path and length of the non-empty files of a folder, spread over tasks; their content is not read."""
+    """path and length of the non-empty files of a folder, one file per task; their content is not read."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "length")
-    return files.filter("length > 0").repartition("path")
+    files = files.filter("length > 0")
+    return files.repartition(max(1, files.count()))
 
 
 def open_file(uri: str) -> pa.NativeFile:

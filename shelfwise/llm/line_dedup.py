@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.joins import broadcast_if_small
 from .frames import null_safe_key, whole_text
 
 #: A line on more than this share of a site's pages is boilerplate ...
@@ -32,7 +33,7 @@ def _line_hash(line: Column) -> Column:
 
 def boilerplate_lines(pages: DataFrame, ratio: float, min_pages: int) -> DataFrame:
     """The (site, line) hashes above the ratio.  ``pages`` holds site and lines, the distinct hashes of each page."""
-    totals = pages.groupBy("site").agg(F.count(F.lit(1)).alias("site_pages"))
+    totals = broadcast_if_small(pages.groupBy("site").agg(F.count(F.lit(1)).alias("site_pages")).checkpoint())
     held = (
         pages.select("site", F.explode("lines").alias("line"))
         .groupBy("site", "line")

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.joins import broadcast_if_small
 from ..functions.ranking import rank_within
 from .frames import null_safe_key, whole_text
 
@@ -137,10 +138,12 @@ def mix_sources(
     placed = rank_within(sized.drop("name"), ["source"], shuffled, "size", rank_col="place")
     blocks = slots.groupBy("source").agg(F.count(F.lit(1)).alias("n_blocks"))
     streams = targets.join(blocks, "source", "left").withColumn("block", F.col("target") / F.col("n_blocks"))
+    # Normally a few rows, which spare a source that holds a third of all documents a task of its own.
+    streams = broadcast_if_small(streams.drop("number").checkpoint())
     # The document's stretch of the stream in each reading of the source, cut at the target's end.
     first = F.col("running_sum") - F.col("size") + F.col("reading") * F.col("source_size")
     readings = (
-        placed.join(streams.drop("number"), "source")
+        placed.join(streams, "source")
         .withColumn("reading", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
         .withColumn("first", first)
         .withColumn("end", F.least(F.col("first") + F.col("size"), F.floor("target")))

@@ -39,6 +39,8 @@ MIN_RATIO = 12.0
 #: Documents from which ordinary tokens are learnt, and random strings made to learn from.
 SAMPLE_DOCUMENTS = 2_000
 SAMPLE_STRINGS = 6_000
+#: Weight of the overall character frequencies, in seen pairs, in each distribution.
+PRIOR = 20
 
 
 def _spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Column:
@@ -82,7 +84,8 @@ def train_ratios(samples: DataFrame) -> list[float]:
     """The log-likelihood ratio, random against ordinary, of each pair of characters.
 
     ``samples`` holds token and is_random.  Each first character has its own
-    distribution of second characters in both models; unseen pairs are smoothed.
+    distribution of second characters in both models, smoothed towards how often
+    each character comes at all.
     """
     seen = (
         samples.filter(F.length("token") > 1)
@@ -92,25 +95,33 @@ def train_ratios(samples: DataFrame) -> list[float]:
         .collect()
     )
     counts = {r["pair"]: (r["random"], r["ordinary"]) for r in seen}
-    ratios = []
-    for a in range(_N):
-        row = [counts.get(a * _N + b, (0, 0)) for b in range(_N)]
-        random, ordinary = (sum(r[i] for r in row) + 0.5 * _N for i in (0, 1))
-        ratios += [math.log((r + 0.5) / random) - math.log((o + 0.5) / ordinary) for r, o in row]
-    return ratios
+    logs = []
+    for model in (0, 1):
+        grid = [[counts.get(a * _N + b, (0, 0))[model] for b in range(_N)] for a in range(_N)]
+        alone = [sum(row[b] for row in grid) + 1 for b in range(_N)]
+        total = sum(alone)
+        logs.append(
+            [
+                math.log((n + PRIOR * alone[b] / total) / (sum(row) + PRIOR))
+                for row in grid
+                for b, n in enumerate(row)
+            ]
+        )
+    return [random - ordinary for random, ordinary in zip(*logs)]
 
 
 def labelled_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
     """A bounded sample of labelled tokens: words of some documents, and strings that are random by making.
 
-    Words that a format rule matches are left out.  The random strings are
-    digests in base 64, in hexadecimal and in capitals with digits.
+    Long words with digits, the ones to be judged, and long numbers are left
+    out.  The random strings are digests in base 64, in hexadecimal and in
+    capitals with digits.
     """
     some = docs.select(whole_text(text).alias("text")).filter("text != ''")
     words = (
         some.limit(SAMPLE_DOCUMENTS)
         .select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9_-]{4,}"), F.lit(0)))).alias("token"))
-        .filter(~F.col("token").rlike(r"[0-9a-f]{16}|AKIA[A-Z0-9]{14}|[0-9]{5}"))
+        .filter(~F.col("token").rlike(r"[0-9]{5}") & ~(F.col("token").rlike("[0-9]") & (F.length("token") >= 16)))
         .select("token", F.lit(False).alias("is_random"))
     )
     digest = F.sha2(F.concat(F.lit("sample "), F.col("id").cast("string")), 256)

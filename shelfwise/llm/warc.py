@@ -32,6 +32,8 @@ from .frames import whole_text
 
 #: Captures in one compressed index block.
 BLOCK_LINES = 1000
+#: Bytes of an archive that one task reads, about.
+READ_BYTES = 4 << 20
 #: An empty gzip member.
 SEPARATOR = bytes.fromhex("1f8b08000000000000ff0300") + bytes(8)
 
@@ -282,7 +284,10 @@ def read_records(ranges: DataFrame, archive: str) -> DataFrame:
                 frame = pd.DataFrame(rows)
                 yield frame.astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    return ranges.repartition("file", F.floor(F.col("offset") / (1 << 23))).sortWithinPartitions("file", "offset").mapInPandas(fetch, RECORD_FIELDS)
+    stretch = F.floor(F.col("offset") / READ_BYTES)
+    total = ranges.sparkSession.read.format("binaryFile").load(archive).agg(F.sum("length")).first()[0] or 0
+    dealt = ranges.repartition(total // READ_BYTES + 1, "file", stretch)
+    return dealt.sortWithinPartitions("file", "offset").mapInPandas(fetch, RECORD_FIELDS)
 
 
 def archive_pages(pages: DataFrame, **options) -> DataFrame:
