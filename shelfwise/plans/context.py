@@ -6,19 +6,17 @@ product dimension, enriched sales).  Each property is built on first use and
 reused afterwards, so a job that produces several reports plans the ingest
 once.
 
-Clean and enriched sales are checkpointed to the shared folder
-(``spark.checkpoint.dir``) the first time a session needs them for a given
-set of input files, and later reports in the same session read those files:
-the ingest runs once per feed, not once per report, and a lost executor
-re-reads a file instead of recomputing the ingest.  The key includes each
-input file's size and modification time, so a changed feed is ingested again.
-Inputs that are not local paths are not fingerprinted and are always read
-fresh.
+Clean and enriched sales are written as Parquet to the shared folder
+(``spark.checkpoint.dir``) the first time a session needs them for a given set
+of input files, and later reports in the same session read those files: the
+ingest runs once per feed, each report scans only its own columns, and a lost
+executor re-reads a file instead of recomputing the ingest.  The key covers the
+path, size and modification time of every input file, on any file system, so a
+changed feed is ingested again.
 """
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,29 +24,26 @@ from pyspark.sql import functions as F
 
 from ..operators.enrich import enrich_sales, scope_category_week_grid
 from ..operators.ingest import checked_lines, latest_versions, product_dimension
-from ..sources.tables import Tables, load_tables
+from ..session import fresh_path
+from ..sources.tables import Tables, load_tables, table_path
 
 
-# Checkpointed clean and enriched frames per session and input fingerprint.
+# Written clean and enriched tables per session and input fingerprint.
 _MATERIALISED: dict[tuple, dict[str, DataFrame]] = {}
 
 _INPUTS = ("epos", "products", "stores")
 
 
-def _fingerprint(spark: SparkSession, data_dir: str) -> tuple | None:
-    """Session id, folder and (size, mtime) of each input file; None when unknown."""
-    try:
-        app = spark.sparkContext.applicationId
-    except Exception:
-        return None
-    stats = []
-    for name in _INPUTS:
-        path = os.path.join(data_dir, f"{name}.parquet")
-        if "://" in path or not os.path.exists(path):
-            return None
-        st = os.stat(path)
-        stats.append((name, st.st_size, st.st_mtime_ns))
-    return (app, os.path.abspath(data_dir), tuple(stats))
+def _fingerprint(spark: SparkSession, data_dir: str) -> tuple:
+    """Session id, folder and a digest of the input files' paths, sizes and modification times."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .load([table_path(data_dir, name) for name in _INPUTS])
+        .select(F.xxhash64("path", "modificationTime", "length").alias("file"), "length")
+    )
+    found = files.agg(F.count("file"), F.bit_xor("file"), F.sum("length")).first()
+    return (spark.sparkContext.applicationId, data_dir, *found)
 
 
 class SalesData:
@@ -60,11 +55,13 @@ class SalesData:
         self._cache = _MATERIALISED.setdefault(key, {}) if key is not None else None
 
     def _shared(self, name: str, build) -> DataFrame:
-        """``build()`` checkpointed once per session and input fingerprint."""
+        """``build()`` written once per session and input fingerprint."""
         if self._cache is None:
             return build()
         if name not in self._cache:
-            self._cache[name] = build().checkpoint(eager=True)
+            path = fresh_path(self.spark, name)
+            build().write.parquet(path)
+            self._cache[name] = self.spark.read.parquet(path)
         return self._cache[name]
 
     @cached_property
@@ -93,7 +90,7 @@ class SalesData:
         return scope_category_week_grid(self.stores, self.product_dim, self.clean)
 
     def materialise(self) -> "SalesData":
-        """Make sure clean and enriched sales are checkpointed in the shared folder."""
+        """Make sure clean and enriched sales are stored in the shared folder."""
         if self._cache is None:
             self.__dict__["clean"] = self.clean.checkpoint(eager=True)
             self.__dict__["enriched"] = enrich_sales(self.clean, self.product_dim, self.stores).checkpoint(

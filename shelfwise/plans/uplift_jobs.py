@@ -69,8 +69,9 @@ def read_run_history(spark: SparkSession, history_path: str) -> DataFrame:
 
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One run over the proxy uplift into a new history table, read back in time order."""
+    started = dt.datetime.now(dt.timezone.utc)
     path = fresh_path(spark, "run_history")
-    append_run_history(proxy_table(SalesData(spark, data_dir)), path, dt.datetime.now(dt.timezone.utc))
+    append_run_history(proxy_table(SalesData(spark, data_dir)), path, started)
     return read_run_history(spark, path)
 
 

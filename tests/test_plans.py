@@ -1,11 +1,15 @@
 """Plan checks: SQL-expressible reports stay in the JVM, scans are pruned, results
 do not depend on partitioning."""
 
+import os
+import tempfile
+
 import pytest
 
-from shelfwise.operators import explore, uplift
+from shelfwise.operators import uplift
 from shelfwise.plans import exploration, impact_jobs, pricing_jobs, quality_jobs, uplift_jobs
 from shelfwise.plans.context import SalesData
+from shelfwise.sources.tables import load_tables
 from tests.oracle import _normalise
 
 JVM_ONLY = {
@@ -33,12 +37,23 @@ def test_no_python_in_plan(spark, small_dir, name):
 
 
 def test_scan_reads_only_needed_columns(spark, small_dir):
-    d = SalesData(spark, small_dir, reuse=False)
-    plan = _plan(explore.kpi_summary(d.clean, d.product_dim, d.stores))
-    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "epos" in line]
+    plan = _plan(exploration.kpi_summary(spark, small_dir))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "promo_flag" in line]
     assert scans, plan
     for line in scans:
-        assert "description" not in line and "baskets" not in line
+        assert "baskets" not in line and "stock_on_hand" not in line
+
+
+def test_changed_part_of_a_folder_table_is_noticed(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for name in ("products", "stores", "plans", "discount_trials"):
+        os.symlink(os.path.join(small_dir, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    epos = load_tables(spark, small_dir).epos
+    table = os.path.join(folder, "epos.parquet")
+    epos.filter("week_id = 'W003'").write.parquet(os.path.join(table, "load=1"))
+    before = SalesData(spark, folder).clean.count()
+    epos.filter("week_id = 'W004'").write.mode("append").parquet(os.path.join(table, "load=1"))
+    assert SalesData(spark, folder).clean.count() > before > 0
 
 
 def test_bootstrap_does_not_depend_on_partitioning(spark, small_dir):

@@ -24,3 +24,22 @@ def test_rank_within_matches_window_with_skew(spark):
     assert len(merged) == len(rows)
     assert (merged["rank"] == merged["want_rank"]).all()
     assert ((merged["run"] - merged["want_run"]).abs() < 1e-9).all()
+
+
+def test_ranks_have_no_gaps_in_a_large_hot_scope(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        rows = spark.range(1_000_000).selectExpr(
+            "CASE WHEN id % 10 < 7 THEN 'hot' ELSE concat('s', id % 3) END AS scope",
+            "id",
+            "xxhash64(id) % 50 AS v",
+            "repeat('x', 20) AS extra",
+        )
+        ranked = rank_within(rows, ["scope"], [F.col("v").desc(), F.col("id")])
+        found = ranked.groupBy("scope").agg(
+            F.count("extra").alias("n"), F.countDistinct("rank").alias("ranks"), F.min("rank").alias("low"), F.max("rank").alias("high")
+        )
+        assert all(r["n"] == r["ranks"] == r["high"] and r["low"] == 1 for r in found.collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
