@@ -29,7 +29,9 @@ from tokenizers import Tokenizer
 from .frames import whole_text
 
 #: Distinct fragments that one worker remembers before it starts afresh.
-REMEMBERED_FRAGMENTS = 500_000
+REMEMBERED_FRAGMENTS = 400_000
+#: Bytes of text that are encoded in one go, about.
+SLICE_BYTES = 2 << 20
 
 ASCII_SPACE = b" \t\n\r\x0b\x0c"
 
@@ -108,8 +110,19 @@ class FragmentCodec:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offset at which each text's ids begin (one more at the end).
 
-        ``texts`` is an Arrow string array without nulls.
+        ``texts`` is an Arrow string array without nulls.  It is worked through
+        in slices, so that memory follows the slice and not the batch.
         """
+        offsets = np.frombuffer(texts.buffers()[1], dtype=np.int32)[texts.offset : texts.offset + len(texts) + 1]
+        edges = np.flatnonzero(np.diff((offsets[:-1] - offsets[0]) // SLICE_BYTES, prepend=-1, append=-1))
+        all_ids, starts = [np.zeros(0, dtype=np.int32)], [np.zeros(1, dtype=np.int64)]
+        for i, j in zip(edges, edges[1:]):
+            ids, at = self._encode_slice(texts.slice(i, j - i))
+            all_ids.append(ids)
+            starts.append(at[1:] + starts[-1][-1])
+        return np.concatenate(all_ids), np.concatenate(starts)
+
+    def _encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self._number) > REMEMBERED_FRAGMENTS:
             self._forget()
         offsets = np.frombuffer(texts.buffers()[1], dtype=np.int32)[texts.offset : texts.offset + len(texts) + 1]
