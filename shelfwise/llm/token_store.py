@@ -221,10 +221,16 @@ def read_frames(file: pa.NativeFile) -> Iterator[tuple[np.ndarray, np.ndarray, n
         yield doc_ids, lengths, grid.ravel()[:n_ids]
 
 
-def write_token_files(docs: DataFrame, path: str, doc_id: str = "doc_id", ids: str = "ids") -> None:
-    """Write the token ids of each document to files in the folder ``path``, in ascending order of document id.
+def in_id_order(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
+    """``docs`` in ascending order of document id, over all partitions; those without an id come first."""
+    return docs.repartitionByRange(doc_id).sortWithinPartitions(doc_id)
 
-    File names follow the same order.  Documents without an id come first.
+
+def write_token_files(ordered: DataFrame, path: str, doc_id: str = "doc_id", ids: str = "ids") -> None:
+    """Write the token ids of each document to files in the folder ``path``.
+
+    ``ordered`` comes from ``in_id_order``; the rows of the files, and the files
+    by name, keep that order.
     """
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,12 +245,8 @@ def write_token_files(docs: DataFrame, path: str, doc_id: str = "doc_id", ids: s
                 packed = pack_frame(names[i:j], np.diff(at[i : j + 1]), tokens[at[i] : at[j]])
                 yield pa.RecordBatch.from_pydict({"frame": pa.array([packed], pa.binary())})
 
-    ordered = (
-        docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(ids).alias("ids"))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id")
-    )
-    write_binary(ordered.mapInArrow(frames, "frame binary"), "frame", path, b"\n")
+    rows = ordered.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(ids).alias("ids"))
+    write_binary(rows.mapInArrow(frames, "frame binary"), "frame", path, b"\n")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -281,7 +283,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 def store_texts(docs: DataFrame, tokenizer: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode every whole text, end it with ``end_id``, write all ids to files and return what the files hold."""
     spark, path = docs.sparkSession, fresh_path(docs.sparkSession, "token-ids")
-    rows = encode_texts(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), tokenizer)
-    ended = rows.select("doc_id", F.array_append("ids", F.lit(end_id)).alias("ids"))
+    # Texts are ordered before they are encoded: range bounds come from a sample that evaluates its input once more.
+    ordered = in_id_order(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")))
+    ended = encode_texts(ordered, tokenizer).select("doc_id", F.array_append("ids", F.lit(end_id)).alias("ids"))
     write_token_files(ended, path)
     return read_token_files(spark, path)
