@@ -3,8 +3,8 @@
 Every text is reduced to a short vector of statistics (length, word shape,
 repetition, shares of byte classes).  Random Fourier features of that vector
 approximate a Gaussian kernel, so a linear ridge fit on them separates curved
-classes.  Each partition sums its own part of the normal equations and only
-these fixed-size sums are added up.  Rows kept out of the ridge fit calibrate
+classes.  Each partition sums its own part of the normal equations; these
+fixed-size sums are added up row by row of the matrix, so that one matrix reaches the driver.  Rows kept out of the ridge fit calibrate
 the score to a probability with an isotonic (never decreasing) curve.
 """
 
@@ -145,16 +145,30 @@ def fit_quality_model(labelled: DataFrame, settings: ClassifierSettings = Classi
     scale = np.array([v or 1.0 for v in moments[1::2]])
     start = QualityModel(mean, scale, frequencies, phases, np.zeros(m + 1), np.zeros(1), np.full(1, 0.5))
 
+    def equation_rows(rows: np.ndarray, values: np.ndarray) -> dict[str, pa.Array]:
+        lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * (m + 2), pa.array(values.ravel()))
+        return {"row": pa.array(rows, pa.int32()), "part": lists}
+
     def normal_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((m + 1, m + 2))
+        empty = True
         for batch in batches:
             x, y = _matrix(batch)
             f = start.features(x)
             total += f.T @ np.column_stack([f, y])
-        yield pa.RecordBatch.from_pydict({"part": [total.ravel().tolist()]})
-
-    parts = labelled.filter("fold = 0").mapInArrow(normal_equations, "part array<double>").collect()
-    total = sum((np.array(p["part"]) for p in parts), np.zeros((m + 1) * (m + 2))).reshape(m + 1, m + 2)
+            empty = empty and not len(x)
+        if not empty:
+            yield pa.RecordBatch.from_pydict(equation_rows(np.arange(m + 1), total))
+
+    def add_parts(parts: pa.Table) -> pa.Table:
+        values = parts["part"].combine_chunks().flatten().to_numpy().reshape(-1, m + 2)
+        return pa.table(equation_rows(np.array([parts["row"][0].as_py()]), values.sum(axis=0)))
+
+    columns = "row int, part array<double>"
+    parts = labelled.filter("fold = 0").mapInArrow(normal_equations, columns)
+    total = np.zeros((m + 1, m + 2))
+    for line in parts.groupBy("row").applyInArrow(add_parts, columns).collect():
+        total[line["row"]] = line["part"]
     penalty = settings.ridge * np.eye(m + 1)
     penalty[-1, -1] = 1e-6
     weights = np.linalg.solve(total[:, :-1] + penalty, total[:, -1])
