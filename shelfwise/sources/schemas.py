@@ -75,12 +75,23 @@ TRIALS_SCHEMA = T.StructType(
     ]
 )
 
+STORE_WEEKS_SCHEMA = T.StructType(
+    [
+        T.StructField("store_id", T.StringType()),
+        T.StructField("week_id", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("baskets_total", T.LongType()),
+        T.StructField("loaded_at", T.TimestampType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "epos": EPOS_SCHEMA,
     "products": PRODUCTS_SCHEMA,
     "stores": STORES_SCHEMA,
     "plans": PLANS_SCHEMA,
     "discount_trials": TRIALS_SCHEMA,
+    "store_weeks": STORE_WEEKS_SCHEMA,
 }
 
 # Output of the ingest: one clean row per store, SKU and week.

@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("epos", "products", "stores", "plans", "discount_trials")
+TABLES = ("epos", "products", "stores", "plans", "discount_trials", "store_weeks")
 
 
 def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
