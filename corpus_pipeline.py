@@ -44,10 +44,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ids; ``lossless`` says that they decode to the same text."""
     path = bpe.tokenizer_path("byte_bpe_50k.json")
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, path), path)
+    others = [c for c in docs.columns if c not in ("text", "ids", "decoded")]
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
-    others = [c for c in docs.columns if c not in ("text", "ids")]
-    return decoded.select(*others, "ids", F.size("ids").alias("n_tokens"), same.alias("lossless"))
+    return bpe.encode_and_decode(docs, path).select(*others, "ids", F.size("ids").alias("n_tokens"), same.alias("lossless"))
 
 
 STAGES = [

@@ -17,6 +17,7 @@ mark word ends are cut before ASCII white space only.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -24,14 +25,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 from tokenizers import Tokenizer
 
-from .frames import whole_text
+from .frames import unused_name, whole_text
 
 #: Distinct fragments that one worker remembers before it starts afresh.
 REMEMBERED_FRAGMENTS = 400_000
 #: Bytes of text that are encoded in one go, about.
 SLICE_BYTES = 2 << 20
+#: Rows in one batch of encoded and decoded texts.
+ROUND_TRIP_ROWS = 1000
 
 ASCII_SPACE = b" \t\n\r\x0b\x0c"
 
@@ -186,6 +190,32 @@ def decode_ids(docs: DataFrame, path: str, ids: str = "ids", text: str = "decode
     return docs.withColumn(text, decoded(F.coalesce(F.col(ids), F.array().cast("array<int>"))))
 
 
+def encode_and_decode(
+    docs: DataFrame, path: str, text: str = "text", ids: str = "ids", decoded: str = "decoded"
+) -> DataFrame:
+    """Add ``ids``, the token ids of each whole text, and ``decoded``, the text that they stand for.
+
+    Both come from one pass through one Python worker, which passes its results
+    on in small batches.  Null and empty texts give an empty array and an empty
+    text.  All other columns stay as they are.
+    """
+    whole = unused_name(docs, "whole_text")
+    rows = docs.drop(ids, decoded)
+    schema = StructType(rows.schema.fields).add(ids, ArrayType(IntegerType())).add(decoded, StringType())
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        one = codec(path)
+        for batch in batches:
+            for i in range(0, len(batch), ROUND_TRIP_ROWS):
+                *others, texts = batch.slice(i, ROUND_TRIP_ROWS).columns
+                values, offsets = one.encode(texts)
+                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()))
+                again = pa.array([one.decode(values[a:b]) for a, b in zip(offsets, offsets[1:])], pa.string())
+                yield pa.RecordBatch.from_arrays([*others, lists, again], names=schema.names)
+
+    return rows.withColumn(whole, whole_text(text)).mapInArrow(both, schema)
+
+
 def encoding_digests(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode and decode every text and return counts and digests of both.
 
@@ -193,8 +223,7 @@ def encoding_digests(docs: DataFrame, path: str, doc_id: str = "doc_id", text: s
     decoded_sha256 (of the decoded text).
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    both = decode_ids(encode_texts(rows, path).drop("text"), path)
-    return both.select(
+    return encode_and_decode(rows, path).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
