@@ -27,8 +27,10 @@ RULES = (
     ("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 )
-#: Tokens that the character model judges: long, with a digit, as random strings of this length nearly always have.
+#: Tokens that the character model judges: long ones, of letters alone too.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
+#: Tokens that ordinary text is learnt from, of the same characters, so that paths and rules of dashes count as ordinary.
+WORD = r"[A-Za-z0-9+/_=-]{4,}"
 MODEL_KIND = "random"
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
@@ -113,15 +115,15 @@ def train_ratios(samples: DataFrame) -> list[float]:
 def labelled_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
     """A bounded sample of labelled tokens: words of some documents, and strings that are random by making.
 
-    Long words with digits, the ones to be judged, and long numbers are left
-    out.  The random strings are digests in base 64, in hexadecimal and in
+    Tokens long enough to be judged, which may be secrets, and long numbers are
+    left out.  The random strings are digests in base 64, in hexadecimal and in
     capitals with digits.
     """
     some = docs.select(whole_text(text).alias("text")).filter("text != ''")
     words = (
         some.limit(SAMPLE_DOCUMENTS)
-        .select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9_-]{4,}"), F.lit(0)))).alias("token"))
-        .filter(~F.col("token").rlike(r"[0-9]{5}") & ~(F.col("token").rlike("[0-9]") & (F.length("token") >= 16)))
+        .select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))).alias("token"))
+        .filter(~F.col("token").rlike(r"[0-9]{5}") & (F.length("token") < 16))
         .select("token", F.lit(False).alias("is_random"))
     )
     digest = F.sha2(F.concat(F.lit("sample "), F.col("id").cast("string")), 256)
@@ -148,7 +150,7 @@ def find_secrets(
 
     def is_random(token: Column) -> Column:
         total = F.aggregate(_pairs(token), F.lit(0.0), lambda acc, p: acc + F.get(table, p))
-        return token.rlike("[0-9]") & (total >= min_ratio)
+        return total >= min_ratio
 
     tokens = _spans(whole, len(RULES), CANDIDATE, 0, 16)
     free = F.filter(
@@ -158,8 +160,7 @@ def find_secrets(
     judged = F.filter(
         free, lambda t: is_random(F.substring(whole, t["start"] + 1, t["end"] - t["start"]))
     )
-    has_candidate = whole.rlike(r"(?=[A-Za-z+/_=-]{0,40}[0-9])" + CANDIDATE)
-    found = F.when(has_candidate, F.concat(rules, judged)).otherwise(F.col(rules))
+    found = F.when(whole.rlike(CANDIDATE), F.concat(rules, judged)).otherwise(F.col(rules))
     return docs.withColumn(rules, by_rule).withColumn(out, F.array_sort(found)).drop(rules)
 
 
