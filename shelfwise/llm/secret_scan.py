@@ -38,9 +38,10 @@ _N = len(ALPHABET) + 1  # position 0 stands for every other character
 
 #: Log-likelihood ratio (natural logarithm) from which a token counts as random.
 MIN_RATIO = 12.0
-#: Documents from which ordinary tokens are learnt, and random strings made to learn from.
-SAMPLE_DOCUMENTS = 2_000
+#: Random strings made to learn from.
 SAMPLE_STRINGS = 6_000
+#: Pairs that the counts of a larger corpus are scaled down to, so that ratios do not grow with it.
+MOST_PAIRS = 10_000_000
 #: Weight of the overall character frequencies, in seen pairs, in each distribution.
 PRIOR = 20
 
@@ -89,17 +90,24 @@ def train_ratios(samples: DataFrame) -> list[float]:
     distribution of second characters in both models, smoothed towards how often
     each character comes at all.
     """
+    times = F.col("count")
     seen = (
         samples.filter(F.length("token") > 1)
-        .select("is_random", F.explode(_pairs(F.col("token"))).alias("pair"))
+        .groupBy("token", "is_random")
+        .count()
+        .select("is_random", "count", F.explode(_pairs(F.col("token"))).alias("pair"))
         .groupBy("pair")
-        .agg(F.count_if("is_random").alias("random"), F.count_if(~F.col("is_random")).alias("ordinary"))
+        .agg(
+            F.sum(F.when(F.col("is_random"), times).otherwise(0)).alias("random"),
+            F.sum(F.when(F.col("is_random"), 0).otherwise(times)).alias("ordinary"),
+        )
         .collect()
     )
     counts = {r["pair"]: (r["random"], r["ordinary"]) for r in seen}
     logs = []
     for model in (0, 1):
-        grid = [[counts.get(a * _N + b, (0, 0))[model] for b in range(_N)] for a in range(_N)]
+        scale = min(1.0, MOST_PAIRS / max(1, sum(c[model] for c in counts.values())))
+        grid = [[scale * counts.get(a * _N + b, (0, 0))[model] for b in range(_N)] for a in range(_N)]
         alone = [sum(row[b] for row in grid) + 1 for b in range(_N)]
         total = sum(alone)
         logs.append(
@@ -113,15 +121,14 @@ def train_ratios(samples: DataFrame) -> list[float]:
 
 
 def labelled_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
-    """A bounded sample of labelled tokens: words of some documents, and strings that are random by making.
+    """Labelled tokens: the words of all documents, once for each, and strings that are random by making.
 
     Tokens long enough to be judged, which may be secrets, and long numbers are
     left out.  The random strings are digests in base 64, in hexadecimal and in
     capitals with digits.
     """
-    some = docs.select(whole_text(text).alias("text")).filter("text != ''")
     words = (
-        some.limit(SAMPLE_DOCUMENTS)
+        docs.select(whole_text(text).alias("text"))
         .select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))).alias("token"))
         .filter(~F.col("token").rlike(r"[0-9]{5}") & (F.length("token") < 16))
         .select("token", F.lit(False).alias("is_random"))
