@@ -3,7 +3,9 @@
 Each pass hashes every vector to a row of random hyperplane signs and sorts all
 vectors by it, within their label.  Vectors with a small angle between them
 share a long prefix in most passes and so stand close together; each vector is
-compared with a bounded window of neighbours.  Pairs verified in any pass join
+compared with a bounded window of neighbours.  Where vectors of a label crowd
+together, neighbours share long prefixes and a pair meets less often; this is
+measured in the first passes, and such labels get as many more as they need.  Pairs verified in any pass join
 their vectors into components, and the links of a component are then counted
 exactly among its members.
 """
@@ -27,10 +29,14 @@ MIN_COSINE = 0.98
 WINDOW = 64
 #: Share of the lone pairs right at the threshold that may stay unfound.
 MISS = 1e-4
+#: Signs in a hash.
+SIGNS = 62
+#: Multiples of the first passes that a label can get in all.
+MULTIPLES = (1, 1.5, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128)
 
 
 def passes_needed(n: int, min_cosine: float = MIN_COSINE, window: int = WINDOW, miss: float = MISS) -> int:
-    """Passes after which a pair at the threshold has met in a window, but for a share ``miss``.
+    """Passes after which a pair among evenly spread vectors has met in a window, but for a share ``miss``.
 
     A pair meets when it shares so many leading signs that about ``window`` of
     the ``n`` vectors share them too.
@@ -56,8 +62,48 @@ def _linked(x: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.concatenate(p) for p in zip(*pairs)) if pairs else (np.zeros(0, int),) * 2
 
 
+def _log_miss(bits: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Logarithm of the chance that a pair at the threshold stays apart in a pass, for all but the last ``WINDOW`` rows.
+
+    A vector's partner is in its window if it shares more leading signs than
+    the vector at the window's end.
+    """
+    differ = bits[:-WINDOW] ^ bits[WINDOW:]
+    shared = SIGNS - np.array([int(x).bit_length() for x in differ])
+    same_sign = 1 - math.acos(min(1.0, min_cosine)) / math.pi
+    return np.log1p(-np.minimum(same_sign ** (shared + 1.0), 1 - 1e-9))
+
+
+def passes_by_label(measured: DataFrame, first: int, miss: float = MISS) -> DataFrame:
+    """Labels that need more than the ``first`` passes, with their number of passes in all.
+
+    ``measured`` holds label, id, root (null without a link) and log_miss of
+    each vector and pass.  Vectors that have links are no lone pairs any more.
+    """
+    vectors = measured.groupBy("label", "id").agg(F.avg("log_miss").alias("log_miss"), F.count("root").alias("links"))
+    lost = [F.avg(F.exp(F.col("log_miss") * (first * m))).alias(f"lost_{i}") for i, m in enumerate(MULTIPLES)]
+    enough = [F.when(F.col(f"lost_{i}") <= miss, math.ceil(first * m)) for i, m in enumerate(MULTIPLES)]
+    passes = F.coalesce(*enough, F.lit(math.ceil(first * MULTIPLES[-1])))
+    alone = vectors.filter("links = 0 AND log_miss IS NOT NULL")
+    return alone.groupBy("label").agg(*lost).select("label", passes.alias("passes")).filter(F.col("passes") > first)
+
+
 def embedding_components(vectors: DataFrame, min_cosine: float, passes: int) -> DataFrame:
-    """Component of each vector that has a link.  ``vectors`` holds id, label and vector, all usable."""
+    """Component of each vector that has a link.  ``vectors`` holds id, label and vector, all usable.
+
+    All labels get ``passes`` passes, crowded ones more.
+    """
+    first = neighbours(vectors.withColumn("passes", F.lit(passes)), min_cosine, 0).checkpoint()
+    crowded = passes_by_label(first, passes).checkpoint()
+    members = first
+    if not crowded.isEmpty():
+        members = first.unionByName(neighbours(vectors.join(crowded, "label"), min_cosine, passes))
+    linked = members.filter(F.col("root").isNotNull())
+    return connected_components(linked.select(F.xxhash64("pass", "root").alias("set"), "id").distinct())
+
+
+def neighbours(vectors: DataFrame, min_cosine: float, start: int) -> DataFrame:
+    """Each vector's group of links (root, null without any) and log_miss, in the passes from ``start`` to its own ``passes``."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,10 +111,13 @@ def embedding_components(vectors: DataFrame, min_cosine: float, passes: int) ->
             for d in np.unique(sizes):
                 part = batch.filter(pa.array(sizes == d))
                 x = np.array(part.column("vector").to_pylist(), dtype=np.float64)
-                for k in range(passes):
-                    planes = np.random.default_rng([k, int(d)]).normal(size=(int(d), 62))
-                    bits = ((x @ planes) > 0) @ (1 << np.arange(62)[::-1])
-                    columns = [pa.array(np.full(len(x), k, np.int32)), pa.array(bits), *[part.column(c) for c in ("id", "label", "vector")]]
+                passes = part.column("passes").to_numpy()
+                for k in range(start, passes.max()):
+                    due = passes > k
+                    planes = np.random.default_rng([k, int(d)]).normal(size=(int(d), SIGNS))
+                    bits = ((x[due] @ planes) > 0) @ (1 << np.arange(SIGNS)[::-1])
+                    rows = part.filter(pa.array(due))
+                    columns = [pa.array(np.full(len(rows), k, np.int32)), pa.array(bits), *[rows.column(c) for c in ("id", "label", "vector")]]
                     yield pa.RecordBatch.from_arrays(columns, names=["pass", "bits", "id", "label", "vector"])
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,17 +133,27 @@ def embedding_components(vectors: DataFrame, min_cosine: float, passes: int) ->
                 root = local_components(len(x), *_linked(x, min_cosine))
                 linked = np.bincount(root, minlength=len(x))[root] > 1
                 ids = part["id"].to_numpy()
+                log_miss = np.full(len(x), np.nan)
+                if len(x) > WINDOW:
+                    log_miss[:-WINDOW] = _log_miss(part["bits"].to_numpy(), min_cosine)
+                told = linked | ~np.isnan(log_miss)
                 yield pa.RecordBatch.from_pydict(
-                    {"pass": pa.array(part["pass"].to_numpy()[linked]), "root": ids[root[linked]], "id": ids[linked]}
+                    {
+                        "pass": pa.array(part["pass"].to_numpy()[told]),
+                        "label": part["label"].combine_chunks().filter(pa.array(told)),
+                        "root": pa.array(ids[root[told]], mask=~linked[told]),
+                        "id": ids[told],
+                        "log_miss": pa.array(log_miss[told], from_pandas=True),
+                    }
                 )
 
-    members = (
-        vectors.mapInArrow(hashed, "pass int, bits long, id long, label string, vector array<double>")
+    return (
+        vectors.select("id", "label", "vector", "passes")
+        .mapInArrow(hashed, "pass int, bits long, id long, label string, vector array<double>")
         .repartitionByRange("pass", "label", "bits", "id")
         .sortWithinPartitions("pass", "label", "bits", "id")
-        .mapInArrow(windows, "pass int, root long, id long")
+        .mapInArrow(windows, "pass int, label string, root long, id long, log_miss double")
     )
-    return connected_components(members.select(F.xxhash64("pass", "root").alias("set"), "id").distinct())
 
 
 def link_embeddings(

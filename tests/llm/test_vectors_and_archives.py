@@ -50,6 +50,22 @@ PAGES = [
 ]
 
 
+def test_pairs_are_found_in_a_crowded_label(spark):
+    rng = np.random.default_rng(8)
+    n, size, pairs = 6000, 64, 300
+    centre = np.eye(size)[0]
+    spread = rng.normal(size=(n, size)) / np.sqrt(size)
+    x = centre + spread / 3
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[:pairs] = x[pairs : 2 * pairs] + rng.normal(size=(pairs, size)) * 0.19 / np.sqrt(size)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    near = np.triu(x @ x.T >= 0.98, 1)
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: r["n_links"] for r in embedding_dedup.link_embeddings(table).collect()}
+    assert near.sum() > 200
+    assert [got[i] for i in range(n)] == (near | near.T).sum(axis=1).tolist()
+
+
 def test_archive_gives_every_record_back(spark):
     pages = spark.createDataFrame(PAGES, "page_id long, url string, html string")
     got = {r["page_id"]: r for r in warc.archive_pages(pages).collect()}
