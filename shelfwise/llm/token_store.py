@@ -32,7 +32,7 @@ from .bpe import encode_texts
 from .files import list_files, open_file, write_binary
 
 #: Ids in a block at most, and ids in a frame about.
-BLOCK_IDS = 1024
+BLOCK_IDS = 4096
 FRAME_IDS = 4_000_000
 
 _MAGIC = b"IDRC"
