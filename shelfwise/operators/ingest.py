@@ -24,7 +24,7 @@ from .enrich import SALES_CTES_SQL
 # Order between versions of a line: latest loaded_at, then greater qty, then
 # greater price.  The delivered week id settles the rest: lines equal in
 # store, SKU, week id and load time are copies, so the order is total.
-_VERSION_ORDER = ("loaded_at", "qty", "price", "week_id")
+VERSION_ORDER = ("loaded_at", "qty", "price", "week_id")
 
 CLEAN_KEY = ("store_id", "sku_id", "week_num")
 
@@ -102,7 +102,7 @@ def checked_lines(epos: DataFrame, products: DataFrame, stores: DataFrame) -> Da
     return lines.withColumn("reason", reason).drop("_known_store", "_known_sku")
 
 
-def keep_latest(rows: DataFrame, order: tuple[str, ...] = _VERSION_ORDER) -> DataFrame:
+def keep_latest(rows: DataFrame, order: tuple[str, ...] = VERSION_ORDER) -> DataFrame:
     """One row per store, SKU and week: the first row in descending ``order``.
 
     A ``row_number() = 1`` filter over the key: Spark limits each group to one
@@ -141,27 +141,28 @@ def clean_sales(epos: DataFrame, products: DataFrame, stores: DataFrame) -> Data
     return latest_versions(checked.filter(F.col("reason").isNull()))
 
 
-def quarantine(checked: DataFrame) -> DataFrame:
-    """Distinct invalid lines with their delivered values, week_num and first broken rule."""
-    return (
-        checked.filter(F.col("reason").isNotNull())
-        .select(
-            "store_id",
-            "sku_id",
-            "week_id",
-            "loaded_at",
-            "week_num",
-            "date",
-            "price",
-            "promo_flag",
-            "promo_mechanic",
-            "qty",
-            "reason",
-        )
-        .distinct()
+def invalid_lines(checked: DataFrame) -> DataFrame:
+    """Invalid lines with their delivered values, week_num and first broken rule."""
+    return checked.filter(F.col("reason").isNotNull()).select(
+        "store_id",
+        "sku_id",
+        "week_id",
+        "loaded_at",
+        "week_num",
+        "date",
+        "price",
+        "promo_flag",
+        "promo_mechanic",
+        "qty",
+        "reason",
     )
 
 
+def quarantine(checked: DataFrame) -> DataFrame:
+    """The invalid lines, repeated ones once."""
+    return invalid_lines(checked).distinct()
+
+
 def epos_quarantine(epos: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     return quarantine(checked_lines(epos, products, stores))
 
@@ -183,7 +184,7 @@ def restated_keys(checked: DataFrame) -> DataFrame:
     )
     by_key = Window.partitionBy(*key)
     first_w = by_key.orderBy(F.col("loaded_at").asc(), F.col("qty").asc(), F.col("price").asc())
-    final_w = by_key.orderBy(*[F.col(c).desc() for c in _VERSION_ORDER])
+    final_w = by_key.orderBy(*[F.col(c).desc() for c in VERSION_ORDER])
     marked = (
         lines.withColumn("_versions", F.count(F.lit(1)).over(by_key))
         .filter(F.col("_versions") >= 2)
@@ -253,6 +254,41 @@ def feed_issue_counts(checked: DataFrame) -> DataFrame:
     )
 
 
+def feed_gaps(clean: DataFrame, checked: DataFrame) -> DataFrame:
+    """Weeks missing from each store and SKU's clean history, one row per run of them up to the table's last week.
+
+    ``rejected_weeks`` counts those for which only invalid lines came; the
+    others never arrived.  ``est_units`` is the gap's length times the mean
+    units just before and after it (before only, while it is still open).
+    """
+    last = clean.select(F.max("week_num")).scalar()
+    series = ["store_id", "sku_id"]
+    known = clean.select(*series, "week_num", "qty", F.lit(0).alias("rejected"))
+    refused = checked.filter("reason is not null").select(*series, "week_num").distinct()
+    refused = refused.join(known.select(*series, "week_num"), [*series, "week_num"], "left_anti").filter(F.col("week_num") <= last)
+    rows = known.unionByName(refused.withColumns({"qty": F.lit(None).cast("bigint"), "rejected": F.lit(1)}))
+    order = Window.partitionBy(*series).orderBy("week_num")
+    so_far = F.sum("rejected").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    every = F.sum("rejected").over(Window.partitionBy(*series))
+    counted = rows.withColumns({"so_far": so_far, "every": every}).filter("rejected = 0")
+    following = counted.select(
+        *series,
+        (F.col("week_num") + 1).alias("first_week"),
+        (F.coalesce(F.lead("week_num").over(order), last + 1) - F.col("week_num") - 1).alias("weeks"),
+        (F.coalesce(F.lead("so_far").over(order), F.col("every")) - F.col("so_far")).alias("rejected_weeks"),
+        F.lead("week_num").over(order).isNull().alias("still_open"),
+        ((F.col("qty") + F.coalesce(F.lead("qty").over(order), F.col("qty"))) / 2).alias("usual"),
+    )
+    return following.filter("weeks > 0").select(
+        *series,
+        F.col("first_week").cast("int").alias("first_week"),
+        F.col("weeks").cast("int").alias("weeks"),
+        F.col("rejected_weeks").cast("int").alias("rejected_weeks"),
+        "still_open",
+        (F.col("weeks") * F.col("usual")).alias("est_units"),
+    )
+
+
 # Reference SQL (DuckDB) of the feed audits; see ``enrich.SALES_CTES_SQL``.
 _RESTATED_CTE_SQL = """,
 valid_lines AS (SELECT DISTINCT * FROM checked WHERE reason IS NULL),
@@ -295,3 +331,42 @@ SELECT a.store_id, a.lines, a.lines - p.n_distinct AS repeated_lines, coalesce(r
   p.rejected, p.bad_week_id, p.null_stock
 FROM all_lines a JOIN per_store p USING (store_id) LEFT JOIN restated_per_store r USING (store_id)
 """
+
+INCREMENTAL_INGEST_SQL = "WITH" + SALES_CTES_SQL + """,
+delivered AS (SELECT DISTINCT *, CAST(date_trunc('week', loaded_at) AS DATE) AS delivery FROM checked),
+keys AS (
+  SELECT DISTINCT store_id, sku_id, week_num, delivery,
+    min(delivery) OVER (PARTITION BY store_id, sku_id, week_num) AS first_delivery
+  FROM delivered WHERE reason IS NULL
+),
+changes AS (
+  SELECT delivery, count(*) FILTER (WHERE delivery = first_delivery) AS inserted,
+    count(*) FILTER (WHERE delivery > first_delivery) AS updated, count(DISTINCT week_num) AS weeks_rewritten
+  FROM keys GROUP BY delivery
+),
+received AS (
+  SELECT delivery, count(*) AS lines, count(*) FILTER (WHERE reason IS NOT NULL) AS rejected FROM delivered GROUP BY delivery
+)
+SELECT delivery, lines, rejected, coalesce(inserted, 0) AS inserted, coalesce(updated, 0) AS updated,
+  coalesce(weeks_rewritten, 0) AS weeks_rewritten, sum(coalesce(inserted, 0)) OVER (ORDER BY delivery) AS table_rows
+FROM received LEFT JOIN changes USING (delivery)
+"""
+
+FEED_GAPS_SQL = "WITH" + SALES_CTES_SQL + """,
+held AS (
+  SELECT store_id, sku_id, week_num, qty,
+    lead(week_num) OVER (PARTITION BY store_id, sku_id ORDER BY week_num) AS next_week,
+    lead(qty) OVER (PARTITION BY store_id, sku_id ORDER BY week_num) AS next_qty
+  FROM clean
+),
+gaps AS (
+  SELECT store_id, sku_id, week_num + 1 AS first_week, coalesce(next_week, lw + 1) - week_num - 1 AS weeks,
+    next_week IS NULL AS still_open, (qty + coalesce(next_qty, qty)) / 2.0 AS usual
+  FROM held, last_week WHERE coalesce(next_week, lw + 1) - week_num > 1
+),
+refused AS (SELECT DISTINCT store_id, sku_id, week_num FROM checked WHERE reason IS NOT NULL)
+SELECT g.store_id, g.sku_id, g.first_week, g.weeks, count(r.week_num) AS rejected_weeks, g.still_open, g.weeks * g.usual AS est_units
+FROM gaps g LEFT JOIN refused r
+  ON r.store_id = g.store_id AND r.sku_id = g.sku_id AND r.week_num BETWEEN g.first_week AND g.first_week + g.weeks - 1
+GROUP BY g.store_id, g.sku_id, g.first_week, g.weeks, g.still_open, g.usual
+"""

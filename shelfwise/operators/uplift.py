@@ -13,7 +13,7 @@ with very many rows costs proportionally more rows, not a bigger task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import (
@@ -89,6 +89,12 @@ def uplift_route(
     return out.withColumn("route", route)
 
 
+def proxy_margin(units: Column, beta: Column, discount: float) -> Column:
+    """Margin gained by selling at ``discount``, from ``base_price`` and ``cogs`` of the row."""
+    price, cogs = F.col("base_price"), F.col("cogs")
+    return ((1 - discount) * price - cogs) * units * F.pow(F.lit(1 - discount), beta) - (price - cogs) * units
+
+
 def uplift_proxy(
     enriched: DataFrame,
     product_dim: DataFrame,
@@ -121,9 +127,7 @@ def uplift_proxy(
     )
     attrs = product_dim.select("sku_id", "brand", "price_tier", "base_price", "cogs")
     rows = fit.join(recent, [*SCOPE, "sku_id"]).join(attrs, "sku_id").filter(F.col("cogs").isNotNull())
-    bp, cogs, beta = F.col("base_price"), F.col("cogs"), F.col("beta_used")
-    units = F.greatest(F.col("_qty"), F.lit(1.0))
-    p = ((1 - discount) * bp - cogs) * units * F.pow(F.lit(1 - discount), beta) - (bp - cogs) * units
+    p = proxy_margin(F.greatest(F.col("_qty"), F.lit(1.0)), F.col("beta_used"), discount)
     return rows.withColumn("pred_incremental_margin", p).select(
         "region",
         "category",

@@ -54,7 +54,7 @@ class SalesData:
         key = _fingerprint(spark, data_dir) if reuse and tables is None else None
         self._cache = _MATERIALISED.setdefault(key, {}) if key is not None else None
 
-    def _shared(self, name: str, build) -> DataFrame:
+    def shared(self, name: str, build) -> DataFrame:
         """``build()`` written once per session and input fingerprint."""
         if self._cache is None:
             return build()
@@ -71,7 +71,7 @@ class SalesData:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return self._shared("clean", lambda: latest_versions(self.checked.filter(F.col("reason").isNull())))
+        return self.shared("clean", lambda: latest_versions(self.checked.filter(F.col("reason").isNull())))
 
     @cached_property
     def product_dim(self) -> DataFrame:
@@ -83,7 +83,7 @@ class SalesData:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return self._shared("enriched", lambda: enrich_sales(self.clean, self.product_dim, self.stores))
+        return self.shared("enriched", lambda: enrich_sales(self.clean, self.product_dim, self.stores))
 
     @cached_property
     def grid(self) -> DataFrame:
