@@ -12,6 +12,7 @@ ratio per pair of characters, a fixed number of values.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,10 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
 #: Tokens that ordinary text is learnt from, of the same characters, so that paths and rules of dashes count as ordinary.
 WORD = r"[A-Za-z0-9+/_=-]{4,}"
 MODEL_KIND = "random"
+SPANS = "array<struct<start:int,kind:int,end:int,token:string>>"
+#: Elements of an array that are worked through in one go.
+CHUNK = 256
+_FAR = 2**31 - 1
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _N = len(ALPHABET) + 1  # position 0 stands for every other character
@@ -46,8 +51,48 @@ MOST_PAIRS = 10_000_000
 PRIOR = 20
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _running(values: Column, merge: Callable[[Column, Column], Column], start: int) -> Column:
+    """Running results of ``merge`` over an array of integers, from ``start`` on.
+
+    Arrays that grow by one element are copied each time, so they are built in
+    chunks: first inside each chunk, then over the chunks' last values.
+    """
+
+    def scan(items: Column) -> Column:
+        def add(done: Column, item: Column) -> Column:
+            return F.array_append(done, merge(F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(start)), item))
+
+        return F.aggregate(items, F.array().cast("array<int>"), add)
+
+    def join(chunks: Column) -> Column:
+        def shift(before: Column) -> Column:
+            return F.flatten(
+                F.transform(
+                    chunks,
+                    lambda chunk, i: _with(
+                        F.coalesce(F.get(before, i - 1), F.lit(start)), lambda b: F.transform(chunk, lambda x: merge(b, x))
+                    ),
+                )
+            )
+
+        return _with(scan(F.transform(chunks, lambda chunk: F.element_at(chunk, -1))), shift)
+
+    def cut(items: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(CHUNK))
+        return F.when(F.size(items) <= CHUNK, scan(items)).otherwise(
+            _with(F.transform(firsts, lambda i: scan(F.slice(items, i, CHUNK))), join)
+        )
+
+    return _with(values, cut)
+
+
 def _spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Column:
-    """Array of (start, kind, end) of the matches of ``pattern``, in code points, end exclusive.
+    """Array of the matches of ``pattern``: start and end in code points (end exclusive), kind and the matched text.
 
     The gaps between matches and the matches themselves alternate in the text,
     so running lengths give the positions.
@@ -55,24 +100,47 @@ def _spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Col
     gaps = F.split(text, pattern, -1)
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else hits
-    parts = F.transform(
-        F.arrays_zip(F.slice(gaps, 1, F.size(hits)).alias("gap"), hits.alias("hit"), values.alias("value")),
-        lambda x: F.struct(
-            F.length(x["gap"]).alias("gap"), F.length(x["hit"]).alias("hit"), F.length(x["value"]).alias("value")
-        ),
-    )
-    span = "struct<start:int,kind:int,end:int>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("found"))
+    parts = F.arrays_zip(F.slice(gaps, 1, F.size(hits)).alias("gap"), hits.alias("hit"), values.alias("value"))
+
+    def place(parts: Column) -> Column:
+        lengths = F.transform(parts, lambda p: F.length(p["gap"]) + F.length(p["hit"]))
+        ends = _running(lengths, lambda a, b: a + b, 0)
+        spans = F.zip_with(
+            parts,
+            ends,
+            lambda p, end: F.when(
+                F.length(p["value"]) >= least,
+                F.struct(
+                    (end - F.length(p["hit"])).alias("start"), F.lit(kind).alias("kind"), end.alias("end"), p["hit"].alias("token")
+                ),
+            ),
+        )
+        return F.filter(spans, lambda s: s.isNotNull())
+
+    return F.when(text.rlike(pattern), _with(parts, place)).otherwise(F.array().cast(SPANS))
+
+
+def _outside_rules(spans: Column) -> Column:
+    """The spans of the character model that overlap none of a rule, from a sorted array of both kinds."""
 
-    def step(acc: Column, x: Column) -> Column:
-        begin = acc["at"] + x["gap"]
-        end = begin + x["hit"]
-        one = F.array(F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end")))
-        found = F.when(x["value"] >= least, F.concat(acc["found"], one)).otherwise(acc["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
+    def of_rule(span: Column) -> Column:
+        return span["kind"] < len(RULES)
 
-    spans = F.aggregate(parts, start, step, lambda acc: acc["found"])
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(f"array<{span}>"))
+    def choose(spans: Column) -> Column:
+        ends = F.transform(spans, lambda s: F.when(of_rule(s), s["end"]).otherwise(0))
+        starts = F.transform(F.reverse(spans), lambda s: F.when(of_rule(s), s["start"]).otherwise(_FAR))
+        around = F.arrays_zip(
+            spans.alias("span"),
+            _running(ends, F.greatest, 0).alias("covered"),
+            F.reverse(_running(starts, F.least, _FAR)).alias("next"),
+        )
+        free = F.filter(
+            around,
+            lambda a: ~of_rule(a["span"]) & (a["covered"] <= a["span"]["start"]) & (a["next"] >= a["span"]["end"]),
+        )
+        return F.transform(free, lambda a: a["span"])
+
+    return _with(spans, choose)
 
 
 def _pairs(token: Column) -> Column:
@@ -160,15 +228,11 @@ def find_secrets(
         return total >= min_ratio
 
     tokens = _spans(whole, len(RULES), CANDIDATE, 0, 16)
-    free = F.filter(
-        tokens,
-        lambda t: ~F.exists(rules, lambda r: (r["start"] < t["end"]) & (t["start"] < r["end"])),
-    )
-    judged = F.filter(
-        free, lambda t: is_random(F.substring(whole, t["start"] + 1, t["end"] - t["start"]))
-    )
+    free = F.when(F.size(rules) > 0, _outside_rules(F.array_sort(F.concat(rules, tokens)))).otherwise(tokens)
+    judged = F.filter(free, lambda t: is_random(t["token"]))
     found = F.when(whole.rlike(CANDIDATE), F.concat(rules, judged)).otherwise(F.col(rules))
-    return docs.withColumn(rules, by_rule).withColumn(out, F.array_sort(found)).drop(rules)
+    places = F.transform(F.array_sort(found), lambda t: F.struct(*[t[c].alias(c) for c in ("start", "kind", "end")]))
+    return docs.withColumn(rules, by_rule).withColumn(out, places).drop(rules)
 
 
 def _listed(spans: Column) -> Column:
