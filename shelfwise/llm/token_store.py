@@ -20,6 +20,7 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +29,15 @@ from pyspark.sql import functions as F
 
 from ..functions.ranking import rank_within
 from ..session import fresh_path
-from .bpe import encode_texts
+from .bpe import codec
 from .files import list_files, open_file, write_binary
+from .frames import whole_text
 
 #: Ids in a block at most, and ids in a frame about.
 BLOCK_IDS = 4096
 FRAME_IDS = 4_000_000
+#: Documents that are encoded in one go.
+ENCODED_ROWS = 500
 
 _MAGIC = b"IDRC"
 _HEADER = struct.Struct("<4sIQII")  # magic, documents, ids, blocks, ids in a block
@@ -111,16 +115,19 @@ def encode_blocks(ids: np.ndarray, n_groups: int) -> list[np.ndarray]:
     blocks, length = ids.shape
     model = _Model(blocks, n_groups)
     low, size = np.zeros(blocks, dtype=np.int64), np.full(blocks, 1 << 2 * _TOP, dtype=np.int64)
-    words, filled = np.zeros((blocks, 2 * length + 4), dtype=np.int64), np.zeros(blocks, dtype=np.int64)
+    words, filled = np.zeros((blocks, length // 2 + 4), dtype=np.int64), np.zeros(blocks, dtype=np.int64)
 
     def shift(rows: np.ndarray) -> None:
+        nonlocal words
+        if len(rows) and filled[rows].max() >= words.shape[1]:
+            words = np.pad(words, ((0, 0), (0, length // 2 + 4)))
         words[rows, filled[rows]] = low[rows] >> _TOP  # a carry makes the word too large; it is passed on at the end
         filled[rows] += 1
         low[rows] = (low[rows] & ((1 << _TOP) - 1)) << _TOP
         size[rows] <<= _TOP
 
     for step in range(length):
-        now = ids[:, step]
+        now = ids[:, step].astype(np.int64)
         guess, share = model.predict()
         second, first = (guess[1] == now) & (share[1] > 0), (guess[0] == now) & (share[0] > 0)
         second &= ~first
@@ -153,7 +160,7 @@ def decode_blocks(words: list[np.ndarray], length: int, n_groups: int) -> np.nda
     stream = np.concatenate([*words, np.zeros(2, dtype=np.uint32)]).astype(np.int64)
     code, at = (stream[starts] << _TOP) | stream[starts + 1], starts + 2
     size = np.full(blocks, 1 << 2 * _TOP, dtype=np.int64)
-    ids = np.zeros((blocks, length), dtype=np.int64)
+    ids = np.zeros((blocks, length), dtype="<u4")
 
     def shift(rows: np.ndarray) -> None:
         code[rows] = (code[rows] << _TOP) | stream[np.minimum(at[rows], len(stream) - 1)]
@@ -190,11 +197,11 @@ def pack_frame(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> byt
     blocks = max(1, -(-len(ids) // BLOCK_IDS))
     length = -(-len(ids) // blocks)
     n_groups = (int(ids.max(initial=0)) >> 8) + 1
-    grid = np.zeros(blocks * length, dtype=np.int64)
+    grid = np.zeros(blocks * length, dtype="<u4")
     grid[: len(ids)] = ids
     grid = grid.reshape(blocks, length)
     words = encode_blocks(grid, n_groups)
-    sums = [zlib.crc32(row.tobytes()) for row in grid.astype("<u4")]
+    sums = [zlib.crc32(row) for row in grid]
     parts = [
         np.array([n_groups, *map(len, words)], "<u4"), np.array(sums, "<u4"), doc_ids.astype("<i8"), lengths.astype("<u4"), *words
     ]
@@ -215,7 +222,7 @@ def read_frames(file: pa.NativeFile) -> Iterator[tuple[np.ndarray, np.ndarray, n
         doc_ids, lengths = values("<i8", n_docs), values("<u4", n_docs)
         stream = values("<u4", sum(sizes))
         grid = decode_blocks(np.split(stream, np.cumsum(sizes)[:-1]), length, n_groups)
-        if [zlib.crc32(row.tobytes()) for row in grid.astype("<u4")] != sums.tolist():
+        if [zlib.crc32(row) for row in grid] != sums.tolist():
             raise ValueError("a block of token ids does not match its checksum")
         file.read(1)  # the line feed after a frame
         yield doc_ids, lengths, grid.ravel()[:n_ids]
@@ -226,26 +233,34 @@ def in_id_order(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     return docs.repartitionByRange(doc_id).sortWithinPartitions(doc_id)
 
 
-def write_token_files(ordered: DataFrame, path: str, doc_id: str = "doc_id", ids: str = "ids") -> None:
-    """Write the token ids of each document to files in the folder ``path``.
+def write_token_files(ordered: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
+    """Encode each whole text, end it with ``end_id``, and write all ids to files in the folder ``path``.
 
-    ``ordered`` comes from ``in_id_order``; the rows of the files, and the files
-    by name, keep that order.
+    ``ordered`` comes from ``in_id_order`` and has doc_id and text; the rows of
+    the files, and the files by name, keep that order.  One worker encodes and
+    packs, and holds the ids of one frame at a time.
     """
 
-    def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        one = codec(tokenizer)
         for batch in batches:
-            names = batch.column("doc_id").fill_null(int(_NO_ID)).to_numpy()
-            arrays = batch.column("ids")
-            at = arrays.offsets.to_numpy().astype(np.int64)
-            tokens = arrays.values.to_numpy()
-            frame = (at[1:] - at[0] - 1) // FRAME_IDS
-            edges = [0, *(np.flatnonzero(np.diff(frame)) + 1).tolist(), len(names)]
-            for i, j in zip(edges, edges[1:]):
-                packed = pack_frame(names[i:j], np.diff(at[i : j + 1]), tokens[at[i] : at[j]])
+            for i in range(0, len(batch), ENCODED_ROWS):
+                names, texts = batch.slice(i, ENCODED_ROWS).columns
+                ids, at = one.encode(texts)
+                yield names.fill_null(int(_NO_ID)).to_numpy(), np.diff(at) + 1, np.insert(ids, at[1:], end_id)
+
+    def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for part in chain(documents(batches), [None]):
+            if held and (part is None or size >= FRAME_IDS):
+                packed = pack_frame(*map(np.concatenate, zip(*held)))
                 yield pa.RecordBatch.from_pydict({"frame": pa.array([packed], pa.binary())})
+                held, size = [], 0
+            if part is not None:
+                held.append(part)
+                size += len(part[2])
 
-    rows = ordered.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(ids).alias("ids"))
+    rows = ordered.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text("text").alias("text"))
     write_binary(rows.mapInArrow(frames, "frame binary"), "frame", path, b"\n")
 
 
@@ -285,6 +300,5 @@ def store_texts(docs: DataFrame, tokenizer: str, end_id: int, doc_id: str = "doc
     spark, path = docs.sparkSession, fresh_path(docs.sparkSession, "token-ids")
     # Texts are ordered before they are encoded: range bounds come from a sample that evaluates its input once more.
     ordered = in_id_order(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")))
-    ended = encode_texts(ordered, tokenizer).select("doc_id", F.array_append("ids", F.lit(end_id)).alias("ids"))
-    write_token_files(ended, path)
+    write_token_files(ordered, path, tokenizer, end_id)
     return read_token_files(spark, path)
