@@ -4,19 +4,24 @@ Conversations that begin alike share the nodes of their common turns.  The
 work descends from the deepest level: the conversations that end at a level
 join the nodes that survived from the level below, equal beginnings merge into
 one node with all its totals, the last turn is stripped, and the shorter
-beginnings are regrouped.  Each level is one aggregate whose map side already
-merges copies, and is stored before the next one starts, so a beginning that
-most conversations share never gathers in one task.  There are as many rounds
-as the longest conversation has turns.
+beginnings are regrouped.
+
+Deep in the trie, few conversations still share their beginning.  Below a cut,
+chosen so that what follows any one beginning is small, each such remainder is
+peeled in one task, however long it is.  From the cut up, each level is one
+aggregate over the cluster, whose map side already merges copies, so a beginning
+that most conversations share never gathers in one task.
 """
 
 from __future__ import annotations
 
-import os
+import hashlib
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import fresh_path
 from .digests import EMPTY_SHA256, joined_sha256
@@ -25,6 +30,10 @@ from .frames import whole_text
 #: A node with more than this share of all nodes as children is joined to them by broadcast;
 #: at most 1 / HOT_SHARE nodes can have so many.
 HOT_SHARE = 0.001
+#: Turns below one beginning that a task peels by itself, at most.
+TASK_TURNS = 20_000
+
+_TOTALS = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
 
 
 class Trie(NamedTuple):
@@ -35,8 +44,16 @@ class Trie(NamedTuple):
 
 
 def _node(path: Column) -> Column:
-    """A node's name: a digest of its turns."""
-    return F.sha2(F.array_join(F.transform(path, lambda turn: F.hex(turn["said"])), ""), 256)
+    """A node's name: the digest of its parent's name and its last turn."""
+    return F.aggregate(path, F.lit(""), lambda name, turn: F.sha2(F.concat(name, F.hex(turn["said"])), 256))
+
+
+def _names(path: list[dict]) -> list[str]:
+    """The names of a path's nodes, the root's first."""
+    names = [""]
+    for turn in path:
+        names.append(hashlib.sha256((names[-1] + turn["said"].hex().upper()).encode()).hexdigest())
+    return names
 
 
 def conversation_paths(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
@@ -62,6 +79,60 @@ def conversation_paths(turns: DataFrame, conversations: DataFrame | None = None)
     return joined.select(F.col("other").alias("conv_id"), F.coalesce("path", silent).alias("path"))
 
 
+def choose_cut(paths: DataFrame, deepest: int) -> int:
+    """The least depth, of the powers of two, below which no beginning has more than ``TASK_TURNS`` turns."""
+    cuts = [1 << i for i in range(max(deepest, 1).bit_length())]
+    cut = F.explode(F.filter(F.array(*map(F.lit, cuts)), lambda c: c < F.size("path")))
+    below = paths.select("path", cut.alias("cut")).groupBy("cut", F.xxhash64(F.slice("path", 1, F.col("cut"))).alias("start"))
+    turns = below.agg(F.sum(F.size("path") - F.col("cut")).alias("turns")).groupBy("cut").agg(F.max("turns").alias("most"))
+    most = dict(turns.collect())
+    return next((c for c in cuts if most.get(c, 0) <= TASK_TURNS), deepest)
+
+
+def peel_below(paths: DataFrame, cut: int) -> DataFrame:
+    """All nodes deeper than ``cut``, and with a path, what is left of their conversations at the cut itself.
+
+    ``paths`` has path, conv_id and n_convs, each path once.
+    """
+    kind = paths.schema["conv_id"].dataType
+    fields = [("node", T.StringType()), ("parent", T.StringType()), ("depth", T.IntegerType()), ("conv_id", kind)]
+    fields += [(c, T.LongType()) for c in _TOTALS] + [("path", paths.schema["path"].dataType)]
+    schema = T.StructType([T.StructField(*f) for f in fields])
+
+    def peel(table: pa.Table) -> pa.Table:
+        ended: dict[int, list] = {}
+        for row in table.to_pylist():
+            ended.setdefault(len(row["path"]), []).append((row["path"], _names(row["path"]), row["conv_id"], row["n_convs"]))
+        out, level = [], {}
+        for depth in range(max(ended), cut - 1, -1):
+            for path, names, conv, n in ended.get(depth, []):
+                merge(level, path, names, depth, conv, [n, 0, 0, 0])
+            above: dict[str, list] = {}
+            for name, (path, names, conv, totals) in level.items():
+                if depth == cut:
+                    out.append((None, None, depth, conv, *totals, path[:cut]))
+                    continue
+                totals[2] = max(totals[2], 1)
+                totals[3] += (totals[0] - 1) * path[depth - 1]["n_bytes"]
+                out.append((name, names[depth - 1], depth, conv, *totals, None))
+                merge(above, path, names, depth - 1, conv, [totals[0], 1, *totals[2:]])
+            level = above
+        same = {c: table.schema.field(c).type for c in ("conv_id", "path")}
+        kinds = [pa.string(), pa.string(), pa.int32(), same["conv_id"], *[pa.int64()] * len(_TOTALS), same["path"]]
+        return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=schema.names)
+
+    def merge(level: dict, path: list, names: list, depth: int, conv: object, totals: list) -> None:
+        if names[depth] not in level:
+            level[names[depth]] = [path, names, conv, totals]
+            return
+        node = level[names[depth]]
+        node[2] = min((c for c in (node[2], conv) if c is not None), default=None)
+        node[3] = [a + b for a, b in zip(node[3], totals)]
+
+    start = F.xxhash64(F.slice("path", 1, cut)).alias("start")
+    return paths.groupBy(start).applyInArrow(peel, schema)
+
+
 def build_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Trie:
     """Every distinct beginning of the conversations, the empty one included.
 
@@ -73,40 +144,30 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Trie
     empty.
     """
     spark = turns.sparkSession
-    ended_at, levels = fresh_path(spark, "conversation-ends"), fresh_path(spark, "trie")
-    ended = conversation_paths(turns, conversations).withColumn("depth", F.size("path"))
-    ended.repartitionByRange("depth", "conv_id").write.partitionBy("depth").parquet(ended_at)
-    ended = spark.read.schema(ended.schema).parquet(ended_at)
-    deepest = ended.agg(F.max("depth")).first()[0]
-    columns = ["path", "conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
+    ended = conversation_paths(turns, conversations).checkpoint()
+    paths = ended.groupBy("path").agg(F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("n_convs")).checkpoint()
+    deepest = paths.agg(F.max(F.size("path"))).first()[0] or 0
+    cut = choose_cut(paths, deepest)
+    deep_at = fresh_path(spark, "trie")
+    peel_below(paths.filter(F.size("path") > cut), cut).write.parquet(deep_at)
+    deep = spark.read.parquet(deep_at)
     zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
-    below = None
-    for depth in range(-1 if deepest is None else deepest, -1, -1):
-        level = ended.filter(F.col("depth") == depth).select(
-            "path", "conv_id", one.alias("n_convs"), zero.alias("n_children"), zero.alias("n_leaves"), zero.alias("saved_tokens")
+    nodes, below = deep.filter("path is null").drop("path"), deep.filter("path is not null").select("path", "conv_id", *_TOTALS)
+    for depth in range(cut, -1, -1):
+        level = paths.filter(F.size("path") == depth).select(
+            "path", "conv_id", "n_convs", *[zero.alias(c) for c in _TOTALS[1:]]
         )
-        if below is not None:
-            stripped = F.slice("path", 1, depth).alias("path")
-            level = level.unionByName(
-                below.select(stripped, "conv_id", "n_convs", one.alias("n_children"), "n_leaves", "saved_tokens")
-            )
         last_bytes = F.coalesce(F.try_element_at("path", F.lit(-1))["n_bytes"], F.lit(0))
-        merged = level.groupBy("path").agg(
-            F.min("conv_id").alias("conv_id"),
-            *[F.sum(c).alias(c) for c in columns[2:]],
-        )
+        merged = level.unionByName(below).groupBy("path").agg(F.min("conv_id").alias("conv_id"), *[F.sum(c).alias(c) for c in _TOTALS])
         merged = merged.withColumn("n_leaves", F.greatest("n_leaves", one)).withColumn(
             "saved_tokens", F.col("saved_tokens") + (F.col("n_convs") - 1) * last_bytes
+        ).checkpoint()
+        parent = _node(F.slice("path", 1, depth - 1)) if depth else F.lit(None).cast("string")
+        named = merged.select(
+            _node(F.col("path")).alias("node"), parent.alias("parent"), F.lit(depth).alias("depth"), "conv_id", *_TOTALS
         )
-        path = os.path.join(levels, f"depth={depth}")
-        merged.select(columns).write.parquet(path)
-        below = spark.read.parquet(path)
-    if below is None:
-        nodes = ended.select("path", "conv_id", *[zero.alias(c) for c in columns[2:]], "depth")
-    else:
-        nodes = spark.read.parquet(levels)
-    parent = F.when(F.col("depth") > 0, _node(F.slice("path", 1, F.greatest(F.col("depth") - 1, F.lit(0)))))
-    nodes = nodes.withColumn("node", _node(F.col("path"))).withColumn("parent", parent).drop("path")
+        nodes = nodes.unionByName(named)
+        below = merged.select(F.slice("path", 1, max(depth - 1, 0)).alias("path"), "conv_id", "n_convs", one.alias("n_children"), *_TOTALS[2:])
     return Trie(_with_parents(nodes), ended.select(_node(F.col("path")).alias("node"), "conv_id"))
 
 

@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import Row
 
 from shelfwise.llm import conversation_repair, prefix_trie, url_filter
@@ -106,7 +107,9 @@ def test_digest_of_joined_pieces(spark):
     assert joined_sha256(frame.limit(0), "k", "i", "t", ";").count() == 0
 
 
-def test_trie_matches_all_prefixes(spark):
+@pytest.mark.parametrize("task_turns", [prefix_trie.TASK_TURNS, 12, 0])
+def test_trie_matches_all_prefixes(spark, monkeypatch, task_turns):
+    monkeypatch.setattr(prefix_trie, "TASK_TURNS", task_turns)
     rng = np.random.default_rng(6)
     rows, talks = [], {}
     for conv in range(60):
@@ -114,6 +117,8 @@ def test_trie_matches_all_prefixes(spark):
         talks[conv] = tuple((r or "", t or "") for r, t in talk)
         rows += [(conv, None if i == 0 else i, *turn) for i, turn in enumerate(talk)]
     talks[77] = ()
+    talks[80] = tuple(("user", str(i % 7)) for i in range(9))
+    rows += [(80, i, *turn) for i, turn in enumerate(talks[80])]
     ids = spark.createDataFrame([(i,) for i in talks], "conv_id long")
     trie = prefix_trie.build_trie(turns_frame(spark, rows), ids)
     members = {}
