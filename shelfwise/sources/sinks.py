@@ -9,7 +9,34 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written at ``path``; any error but a missing path is raised."""
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
+def changed_weeks(df: DataFrame, path: str, partition_col: str = "week_num") -> DataFrame:
+    """The rows of ``df`` in weeks that the table at ``path`` does not hold with exactly the same rows."""
+    if not path_exists(df.sparkSession, path):
+        return df
+
+    def contents(rows: DataFrame) -> DataFrame:
+        row = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+        return rows.groupBy(partition_col).agg(F.count(F.lit(1)).alias("rows"), F.bit_xor(row).alias("content"))
+
+    stored = df.sparkSession.read.parquet(path).select(*df.columns)
+    same = contents(df).join(contents(stored), [partition_col, "rows", "content"]).select(partition_col)
+    return df.join(F.broadcast(same), partition_col, "left_anti").select(*df.columns)
 
 
 def write_week_partitioned(
