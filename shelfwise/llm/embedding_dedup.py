@@ -5,9 +5,10 @@ vectors by it, within their label.  Vectors with a small angle between them
 share a long prefix in most passes and so stand close together; each vector is
 compared with a bounded window of neighbours.  Where vectors of a label crowd
 together, neighbours share long prefixes and a pair meets less often; this is
-measured in the first passes, and such labels get as many more as they need.  Pairs verified in any pass join
-their vectors into components, and the links of a component are then counted
-exactly among its members.
+measured in the first passes, and such labels get as many more as they need.
+Where even many passes would miss pairs, all vectors of the label are compared,
+in chunks.  Pairs verified in any way join their vectors into components, and
+the links of a component are then counted exactly among its members.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ WINDOW = 64
 MISS = 1e-4
 #: Signs in a hash.
 SIGNS = 62
-#: Multiples of the first passes that a label can get in all.
+#: Multiples of the first passes that a label can get in all; one that needs more is compared in full.
 MULTIPLES = (1, 1.5, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128)
 
 
@@ -66,16 +67,17 @@ def _log_miss(bits: np.ndarray, min_cosine: float) -> np.ndarray:
     """Logarithm of the chance that a pair at the threshold stays apart in a pass, for all but the last ``WINDOW`` rows.
 
     A vector's partner is in its window if it shares more leading signs than
-    the vector at the window's end.
+    the vector at the window's end.  Where the whole window has one hash, sorting
+    brings no partner nearer.
     """
     differ = bits[:-WINDOW] ^ bits[WINDOW:]
     shared = SIGNS - np.array([int(x).bit_length() for x in differ])
     same_sign = 1 - math.acos(min(1.0, min_cosine)) / math.pi
-    return np.log1p(-np.minimum(same_sign ** (shared + 1.0), 1 - 1e-9))
+    return np.where(differ == 0, 0.0, np.log1p(-np.minimum(same_sign ** (shared + 1.0), 1 - 1e-9)))
 
 
 def passes_by_label(measured: DataFrame, first: int, miss: float = MISS) -> DataFrame:
-    """Labels that need more than the ``first`` passes, with their number of passes in all.
+    """Labels that need more than the ``first`` passes, with their number of passes in all, null where none is enough.
 
     ``measured`` holds label, id, root (null without a link) and log_miss of
     each vector and pass.  Vectors that have links are no lone pairs any more.
@@ -83,9 +85,26 @@ def passes_by_label(measured: DataFrame, first: int, miss: float = MISS) -> Data
     vectors = measured.groupBy("label", "id").agg(F.avg("log_miss").alias("log_miss"), F.count("root").alias("links"))
     lost = [F.avg(F.exp(F.col("log_miss") * (first * m))).alias(f"lost_{i}") for i, m in enumerate(MULTIPLES)]
     enough = [F.when(F.col(f"lost_{i}") <= miss, math.ceil(first * m)) for i, m in enumerate(MULTIPLES)]
-    passes = F.coalesce(*enough, F.lit(math.ceil(first * MULTIPLES[-1])))
     alone = vectors.filter("links = 0 AND log_miss IS NOT NULL")
-    return alone.groupBy("label").agg(*lost).select("label", passes.alias("passes")).filter(F.col("passes") > first)
+    passes = alone.groupBy("label").agg(*lost).select("label", F.coalesce(*enough).alias("passes"))
+    return passes.filter(F.col("passes").isNull() | (F.col("passes") > first))
+
+
+def compare_labels(vectors: DataFrame, min_cosine: float) -> DataFrame:
+    """root and id of the vectors that have links, from comparing all vectors of each label."""
+
+    def link(part: pd.DataFrame, a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
+        x = np.array(part["vector"].tolist(), dtype=np.float64)
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        i, j = np.nonzero(x[a] @ x[b].T >= min_cosine)
+        i, j = a[i], b[j]
+        root = local_components(len(x), i[i != j], j[i != j])
+        linked = np.bincount(root, minlength=len(x))[root] > 1
+        ids = part["id"].to_numpy()
+        return pd.DataFrame({"root": ids[root[linked]], "id": ids[linked]})
+
+    members = vectors.select(F.col("label").alias("group"), "id", F.size("vector").alias("size"), "vector")
+    return compare_in_groups(members, link, "root long, id long")
 
 
 def embedding_components(vectors: DataFrame, min_cosine: float, passes: int) -> DataFrame:
@@ -95,10 +114,14 @@ def embedding_components(vectors: DataFrame, min_cosine: float, passes: int) ->
     """
     first = neighbours(vectors.withColumn("passes", F.lit(passes)), min_cosine, 0).checkpoint()
     crowded = passes_by_label(first, passes).checkpoint()
-    members = first
-    if not crowded.isEmpty():
-        members = first.unionByName(neighbours(vectors.join(crowded, "label"), min_cosine, passes))
-    linked = members.filter(F.col("root").isNotNull())
+    linked = first.select("pass", "root", "id")
+    if not crowded.filter("passes IS NOT NULL").isEmpty():
+        more = neighbours(vectors.join(crowded.filter("passes IS NOT NULL"), "label"), min_cosine, passes)
+        linked = linked.unionByName(more.select("pass", "root", "id"))
+    if not crowded.filter("passes IS NULL").isEmpty():
+        full = compare_labels(vectors.join(crowded.filter("passes IS NULL"), "label", "left_semi"), min_cosine)
+        linked = linked.unionByName(full.withColumn("pass", F.lit(-1)))
+    linked = linked.filter(F.col("root").isNotNull())
     return connected_components(linked.select(F.xxhash64("pass", "root").alias("set"), "id").distinct())
 
 

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 
 import numpy as np
+import pytest
 
 from shelfwise.llm import embedding_dedup, groups, warc
 from shelfwise.session import fresh_path
@@ -50,7 +51,9 @@ PAGES = [
 ]
 
 
-def test_pairs_are_found_in_a_crowded_label(spark):
+@pytest.mark.parametrize("multiples", [embedding_dedup.MULTIPLES, (1,)])
+def test_pairs_are_found_in_a_crowded_label(spark, monkeypatch, multiples):
+    monkeypatch.setattr(embedding_dedup, "MULTIPLES", multiples)
     rng = np.random.default_rng(8)
     n, size, pairs = 6000, 64, 300
     centre = np.eye(size)[0]
