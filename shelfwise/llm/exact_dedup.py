@@ -1,11 +1,12 @@
-"""Exact deduplication by a tree merge of digest runs.
+"""Exact deduplication by merging runs of text digests in rounds.
 
 Every input partition starts with a run: its distinct text digests, each with
 one retained row and the number of copies.  In each round, groups of
-neighbouring runs exchange their entries, and the merged run again keeps one
-entry per digest.  A text that fills a third of the corpus is therefore down to
-one entry per run before anything moves, and to a fraction of that after each
-round; no task ever gathers the rows of one text.
+``RUNS_PER_MERGE`` neighbouring runs are aggregated into one, which again keeps
+one entry per digest; a corpus of up to that many partitions takes one round.  A
+text that fills a third of the corpus is therefore down to one entry per run
+before anything moves, and to a fraction of that after each round; no task ever
+gathers the rows of one text.
 
 Copies are recognised by the SHA-256 and the length of the normalised text
 together.
