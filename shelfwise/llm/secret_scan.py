@@ -257,9 +257,9 @@ def secret_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     found = find_secrets(rows, train_ratios(labelled_tokens(rows)))
     base = F.filter("secrets", lambda s: s["kind"] < len(RULES))
+    kinds = F.transform("secrets", lambda s: s["kind"])
     counts = [
-        F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-        for k, (name, *_) in enumerate(RULES)
+        (F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, (name, *_) in enumerate(RULES)
     ]
     return found.select(
         "doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans")
