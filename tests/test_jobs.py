@@ -35,6 +35,11 @@ def test_scope_report_indexes_every_view(spark, small_dir):
     assert _same(report.filter("view = 'gross_margin_histogram'").select("region", "category", "headline"), skus)
 
 
+def test_selecting_leaflets_reads_stored_candidates_not_sales(spark, small_dir):
+    read = leaflet_jobs.leaflet_selection(spark, small_dir).inputFiles()
+    assert read and all("/leaflet_candidates-" in path or "/plans.parquet" in path for path in read)
+
+
 def test_leaflets_are_candidates_within_their_limits(spark, small_dir):
     export = fresh_path(spark, "leaflets")
     plan = leaflet_jobs.leaflet_plan_job(spark, small_dir, export)
