@@ -2,7 +2,9 @@
 
 import datetime as dt
 
+from shelfwise.functions.weeks import week_id_from
 from shelfwise.operators import ingest
+from tests.plan_text import sorts_before_a_shuffle
 
 SCHEMA = (
     "store_id string, sku_id string, week_id string, date date, price double, promo_flag int, promo_mechanic string, "
@@ -44,3 +46,14 @@ def test_clean_and_quarantine(spark):
     issues = ingest.feed_issue_counts(checked).filter("store_id = 'S1'").first()
     assert issues.lines == 9 and issues.repeated_lines == 1 and issues.restated_keys == 1
     assert issues.rejected == 5 and issues.bad_week_id == 1
+
+
+def test_lines_are_not_sorted_before_they_are_dealt_out(spark):
+    lines = spark.createDataFrame([_line("S1", "K1", "W001", dt.date(2024, 1, 1), 5.0, 0, "NONE", 3, dt.datetime(2024, 1, 10))], SCHEMA)
+    valid = lines.selectExpr("*", "int(substr(week_id, 2)) as week_num", "promo_mechanic as mechanic")
+    assert not sorts_before_a_shuffle(ingest.latest_versions(valid))
+
+
+def test_week_ids_have_at_least_three_digits(spark):
+    weeks = spark.createDataFrame([(7,), (999,), (1000,), (-5,), (None,)], "week int")
+    assert [r[0] for r in weeks.select(week_id_from(weeks["week"])).collect()] == ["W007", "W999", "W1000", "W-05", "Wnull"]
