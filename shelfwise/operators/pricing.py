@@ -81,26 +81,40 @@ def baseline_units_all(clean: DataFrame) -> DataFrame:
     ).withColumn("base_units", F.greatest(F.col("base_qty"), F.lit(1.0)))
 
 
-def recent_unpromoted(scoped: DataFrame, keys: list[str], n: int = BASELINE_RECENT_ROWS) -> DataFrame:
-    """The last ``n`` unpromoted rows per ``keys``, ordered by week_num then store_id."""
+def recent_unpromoted(rows: DataFrame, keys: list[str], n: int = BASELINE_RECENT_ROWS) -> DataFrame:
+    """The last ``n`` unpromoted rows per ``keys``, ordered by week_num then store_id.
+
+    Rows are dealt out by key before they are sorted; sorting whole input files
+    would spill.
+    """
     w = Window.partitionBy(*keys).orderBy(F.col("week_num").desc(), F.col("store_id").desc())
     return (
-        scoped.filter(F.col("promo_flag") == 0)
+        rows.filter(F.col("promo_flag") == 0)
+        .repartition(*keys)
         .withColumn("_rn", F.row_number().over(w))
         .filter(F.col("_rn") <= n)
         .drop("_rn")
     )
 
 
+def recent_in_scopes(sales: DataFrame, keys: list[str], n: int = BASELINE_RECENT_ROWS) -> DataFrame:
+    """``recent_unpromoted`` per region scope; ``keys`` include region.
+
+    The last rows of all regions are among the last ones of each region, so only
+    those get a copy per scope.
+    """
+    return recent_unpromoted(with_region_scope(recent_unpromoted(sales, keys, n)), keys, n)
+
+
 def baseline_units_recent(enriched: DataFrame, n: int = BASELINE_RECENT_ROWS) -> DataFrame:
     """Per region scope and SKU: baseline units and margin from the last ``n`` unpromoted rows.
 
     Without such rows the baseline is the SKU's mean qty over all regions and
     the margin is NULL.  Units are floored at 1.
     """
-    scoped = with_region_scope(enriched.select("region", "sku_id", "store_id", "week_num", "promo_flag", "qty", "margin"))
+    sales = enriched.select("region", "sku_id", "store_id", "week_num", "promo_flag", "qty", "margin")
     recent = (
-        recent_unpromoted(scoped, ["region", "sku_id"], n)
+        recent_in_scopes(sales, ["region", "sku_id"], n)
         .groupBy("region", "sku_id")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from shelfwise.functions.weeks import week_id_from
-from shelfwise.operators import ingest
+from shelfwise.operators import ingest, pricing
 from tests.plan_text import sorts_before_a_shuffle
 
 SCHEMA = (
@@ -52,6 +52,7 @@ def test_lines_are_not_sorted_before_they_are_dealt_out(spark):
     lines = spark.createDataFrame([_line("S1", "K1", "W001", dt.date(2024, 1, 1), 5.0, 0, "NONE", 3, dt.datetime(2024, 1, 10))], SCHEMA)
     valid = lines.selectExpr("*", "int(substr(week_id, 2)) as week_num", "promo_mechanic as mechanic")
     assert not sorts_before_a_shuffle(ingest.latest_versions(valid))
+    assert not sorts_before_a_shuffle(pricing.recent_unpromoted(valid, ["sku_id"]))
 
 
 def test_week_ids_have_at_least_three_digits(spark):
