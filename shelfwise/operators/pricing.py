@@ -122,7 +122,7 @@ def baseline_units_recent(enriched: DataFrame, n: int = BASELINE_RECENT_ROWS) ->
             F.avg("margin").alias("base_margin"),
         )
     )
-    present = scoped.select("region", "sku_id").distinct()
+    present = with_region_scope(sales.select("region", "sku_id").distinct()).distinct()
     overall = baseline_units_all(enriched).select("sku_id", F.col("base_qty").alias("_all_qty"))
     out = present.join(recent, ["region", "sku_id"], "left").join(overall, "sku_id", "left")
     base_qty = F.when(F.col("n_rows").isNotNull(), F.col("_recent_qty")).otherwise(F.col("_all_qty"))
