@@ -64,3 +64,14 @@ def test_bootstrap_does_not_depend_on_partitioning(spark, small_dir):
     left = _normalise(a, cols, 9).astype(str).sort_values(cols).reset_index(drop=True)
     right = _normalise(b, cols, 9).astype(str).sort_values(cols).reset_index(drop=True)
     assert left.equals(right)
+
+
+def test_bootstrap_shuffles_the_values_and_no_draws(spark):
+    values = spark.range(60).selectExpr(
+        "concat('R', id % 1) AS region", "concat('C', id % 1) AS category", "concat('K', id % 3) AS sku_id", "cast(id AS string) AS store_id",
+        "1 AS week_num", "cast(id AS double) AS value",
+    )
+    found = uplift.bootstrap_interval(values)
+    plan = _plan(found).split("== Initial Plan ==")[0]
+    assert plan.count("Exchange") == 1 and "Join" not in plan, plan
+    assert all(r["n"] == 20 and r["ci_low"] < r["mean"] < r["ci_high"] for r in found.collect())
